@@ -53,10 +53,14 @@ def street_yearly_prices_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.street_yearly_prices(enriched(spark, data_dir), approx=True)
 
 
+def store_price_trends(stored_street_yearly: DataFrame) -> DataFrame:
+    """Build the trends from the stored street yearly rows and store them."""
+    return publish_table(marts.price_trends(stored_street_yearly), "price_trends")
+
+
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change and rolling mean, built from the stored street yearly table, stored."""
-    stored = street_yearly_prices(spark, data_dir)
-    return publish_table(marts.price_trends(stored), "price_trends")
+    return store_price_trends(street_yearly_prices(spark, data_dir))
 
 
 def price_trends_sector(spark: SparkSession, data_dir: str) -> DataFrame:
