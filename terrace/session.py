@@ -27,6 +27,7 @@ def build_session(app_name: str = "terrace", master: str | None = None, conf: di
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
