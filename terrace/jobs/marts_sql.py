@@ -248,3 +248,11 @@ SELECT sale_year, street, county, district, town_city, postcode_sector, has_post
 FROM syp
 WHERE lower(street) LIKE '%mill%' OR postcode_sector = 'JA1 2'
 """
+
+BUILD_ALL_MARTS_SQL = f"""
+SELECT 'transactions' AS table_name, count(*) AS row_count FROM ({TRANSACTIONS_SQL})
+UNION ALL SELECT 'street_yearly_prices', count(*) FROM ({STREET_YEARLY_PRICES_SQL})
+UNION ALL SELECT 'price_trends', count(*) FROM ({PRICE_TRENDS_SQL})
+UNION ALL SELECT 'newbuild_premium', count(*) FROM ({NEWBUILD_PREMIUM_SQL})
+UNION ALL SELECT 'missing_postcode', count(*) FROM ({MISSING_POSTCODE_SQL})
+"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.newbuild_premium, sql.NEWBUILD_PREMIUM_SQL),
     (jobs.missing_postcode_report, sql.MISSING_POSTCODE_SQL),
     (jobs.search_streets, sql.SEARCH_STREETS_SQL),
+    (jobs.build_all_marts, sql.BUILD_ALL_MARTS_SQL),
 ]
 
 
