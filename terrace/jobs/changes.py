@@ -13,8 +13,6 @@ from terrace.sources import merge
 from terrace.sources.tables import read_table
 from terrace.sources.warehouse import publish_table, stored_path
 
-ID_BUCKETS = 64
-
 UPSERT_COLUMNS = [
     "transaction_id", "sale_date", "sale_year", "sale_month", "sale_price_gbp", "price_band",
     "property_type", "build_status", "tenure", "ppd_category", "is_london", "is_new_build",
@@ -22,11 +20,6 @@ UPSERT_COLUMNS = [
 ]
 
 
-def with_id_bucket(rows: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Add ``id_bucket``, a stable hash bucket of the id used to partition the current sales table."""
-    return rows.withColumn("id_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
-
-
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.current_sales_snapshot(read_table(spark, data_dir, "price_paid"))
 
@@ -43,8 +36,8 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets holding changed ids are rewritten.
     """
     updates = read_table(spark, data_dir, "price_paid_updates")
-    merge.create_stored(with_id_bucket(snapshot(spark, data_dir)), "current_sales", ["id_bucket"])
-    merge.upsert_changes(spark, "current_sales", CH.latest_changes(updates), with_id_bucket, ["id_bucket"])
+    merge.create_stored(CH.with_id_bucket(snapshot(spark, data_dir)), "current_sales", ["id_bucket"])
+    merge.upsert_changes(spark, "current_sales", CH.latest_changes(updates), CH.with_id_bucket, ["id_bucket"])
     return spark.read.parquet(stored_path(spark, "current_sales")).select(*RAW_COLUMNS)
 
 

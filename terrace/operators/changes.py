@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terrace.schema import RAW_COLUMNS, RECORD_STATUS_CODES
 
 ID = "transaction_id"
+ID_BUCKETS = 64
 
 
 def _status():
@@ -66,3 +67,8 @@ def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
 def dedupe_by_seq(updates: DataFrame) -> DataFrame:
     """One row per seq: rows that share a seq are copies, so any one may be kept."""
     return updates.dropDuplicates(["seq"])
+
+
+def with_id_bucket(rows: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Add ``id_bucket``, a stable hash bucket of the id used to partition the current sales table."""
+    return rows.withColumn("id_bucket", F.pmod(F.xxhash64(ID), F.lit(buckets)).cast("int"))

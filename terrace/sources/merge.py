@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.session import ensure_checkpoint_dir
-from terrace.sources.warehouse import stored_path
+from terrace.sources.warehouse import rebalance_for_write, stored_path
 
 ID = "transaction_id"
 SEQ = "_seq"
@@ -32,13 +32,22 @@ SEQ = "_seq"
 MAX_TOUCHED_PARTITIONS = 100_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
     return fs.exists(jpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
 def _partition_dir(path: str, cols: list[str], values: tuple) -> str:
     parts = "/".join(f"{c}={v}" for c, v in zip(cols, values))
     return f"{path}/{parts}"
@@ -46,7 +55,7 @@ def _partition_dir(path: str, cols: list[str], values: tuple) -> str:
 
 def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
-        rows.write.mode("overwrite")
+        rebalance_for_write(rows, partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -65,7 +74,7 @@ def create_stored(rows: DataFrame, name: str, partition_cols: list[str], warehou
     spark = rows.sparkSession
     path = stored_path(spark, name, warehouse)
     out = rows.withColumn(SEQ, F.lit(None).cast("long"))
-    out.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    rebalance_for_write(out, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     tombs = spark.createDataFrame([], T.StructType([T.StructField(ID, T.StringType()), T.StructField(SEQ, T.LongType())]))
     tombs.write.mode("overwrite").parquet(stored_path(spark, f"{name}__deletes", warehouse))
     return read_stored_rows(spark, name, out.schema, warehouse)

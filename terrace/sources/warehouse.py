@@ -18,6 +18,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def rebalance_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution put each partition value in
+    as few tasks as possible, splitting values that are too big for one
+    task, so a write makes few files per partition without a skewed task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def stored_path(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
     return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/{name}"
 
@@ -42,6 +52,8 @@ def publish_table(
     """
     spark = df.sparkSession
     path = stored_path(spark, name, warehouse)
+    if partition_by:
+        df = rebalance_for_write(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
