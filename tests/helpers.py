@@ -23,8 +23,9 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
+        if abs(v) < 10.0 ** -places:
+            return 0.0
+        return float(f"{v:.{places + 5}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dt.datetime):
