@@ -8,10 +8,10 @@ id, so replaying a file, or receiving an older change after a newer one,
 changes nothing.
 
 A merge rewrites only the partitions it touches: those holding an affected
-id's old rows and those receiving its new rows.  The merged rows are
-checkpointed first (the write replaces files the merge reads), written with
-dynamic partition overwrite, and touched partitions left without rows are
-replaced by empty ones.
+id's old rows and those receiving its new rows.  The merged rows are first
+written to a staging table under the checkpoint folder (the final write
+replaces files the merge reads), then written with dynamic partition
+overwrite; touched partitions left without rows are replaced by empty ones.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import uuid
+
 from terrace.session import ensure_checkpoint_dir
 from terrace.sources.warehouse import rebalance_for_write, stored_path
 
@@ -53,6 +55,37 @@ def _partition_dir(path: str, cols: list[str], values: tuple) -> str:
     return f"{path}/{parts}"
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder: the configured root, stable across sessions."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (root or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
+class Staging:
+    """Parquet staging tables under the checkpoint folder, removed when the merge is done.
+
+    Writing a frame and reading it back cuts its lineage in one job, where
+    ``Dataset.checkpoint`` computes it once to count and again to save.
+    Only folders made by this object are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/staging/{uuid.uuid4().hex}"
+        self.made = False
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self.made = True
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        if self.made:
+            fs, jpath = _fs_path(self.spark, self.root)
+            fs.delete(jpath, True)
+
+
 def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         rebalance_for_write(rows, partition_cols).write.mode("overwrite")
@@ -98,27 +131,33 @@ def upsert_changes(
     output including ``partition_cols``.  Returns the touched partition
     values.
     """
-    ensure_checkpoint_dir(spark)
+    staging = Staging(spark)
+    try:
+        return _upsert(spark, name, latest, shape, partition_cols, warehouse, staging)
+    finally:
+        staging.remove()
+
+
+def _upsert(spark, name, latest, shape, partition_cols, warehouse, staging: Staging) -> list[tuple]:
     path = stored_path(spark, name, warehouse)
     tomb_path = stored_path(spark, f"{name}__deletes", warehouse)
     stored = spark.read.parquet(path)
     schema = stored.schema
     tombs = spark.read.parquet(tomb_path)
 
-    ids = latest.select(ID, F.col("seq"))
     prior = (
         stored.select(ID, SEQ)
         .unionByName(tombs.select(ID, SEQ))
-        .join(ids.select(ID), ID, "left_semi")
+        .join(latest.select(ID), ID, "left_semi")
         .groupBy(ID)
         .agg(F.max(F.coalesce(F.col(SEQ), F.lit(-1).cast("long"))).alias("_prior"))
     )
-    # The changes that still apply, pinned before the stored files are replaced.
-    effective = (
+    # The changes that still apply, pinned before any stored file is replaced.
+    effective = staging.materialize(
         latest.join(prior, ID, "left")
         .filter(F.col("_prior").isNull() | (F.col("seq") > F.col("_prior")))
-        .drop("_prior")
-        .checkpoint(eager=True)
+        .drop("_prior"),
+        "effective",
     )
 
     new_rows = shape(effective.filter(F.col("record_status") != F.lit("D")))
@@ -138,14 +177,15 @@ def upsert_changes(
             in_touched = F.struct(*partition_cols).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
         # A filter on partition columns only: the scan reads just the touched partitions.
         affected = stored.filter(in_touched)
-        merged = affected.join(effective.select(ID), ID, "left_anti").unionByName(new_rows)
-        merged = merged.checkpoint(eager=True)
+        merged = staging.materialize(
+            affected.join(effective.select(ID), ID, "left_anti").unionByName(new_rows), "merged"
+        )
         present = {tuple(r) for r in merged.select(*partition_cols).distinct().collect()}
         write_partitions(merged, path, partition_cols)
         emptied = [t for t in touched if t not in present]
         clear_partitions(spark, path, schema, partition_cols, emptied)
 
+    # Deletions are appended; readers take the greatest seq per id.
     deletes = effective.filter(F.col("record_status") == F.lit("D")).select(ID, F.col("seq").alias(SEQ))
-    all_tombs = tombs.unionByName(deletes).groupBy(ID).agg(F.max(SEQ).alias(SEQ)).checkpoint(eager=True)
-    all_tombs.write.mode("overwrite").parquet(tomb_path)
+    deletes.write.mode("append").parquet(tomb_path)
     return touched

@@ -27,16 +27,11 @@ from terrace.operators.changes import latest_changes, with_id_bucket
 from terrace.schema import FEED_LINE_SCHEMA, RAW_COLUMNS, UPDATE_SCHEMA
 from terrace.session import ensure_checkpoint_dir, warehouse_dir
 from terrace.sources import feed, merge
+from terrace.sources.merge import checkpoint_root
 
 UPDATE_COLUMNS = ["seq", "published", *RAW_COLUMNS]
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder (the configured root, stable across sessions)."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return (root or ensure_checkpoint_dir(spark)).rstrip("/")
-
-
 def stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """(checkpoint location, output folder) of stream ``name`` reading ``source``."""
     warehouse = warehouse_dir(spark)
@@ -88,12 +83,17 @@ def dedupe_updates_stream(spark: SparkSession, source: str, delay: str = "35 day
 def _merge_keyed(batch: DataFrame, out: str, keys: list[str]) -> None:
     """Replace the rows of ``keys`` present in ``batch`` inside the stored table ``out``."""
     spark = batch.sparkSession
-    if merge.path_exists(spark, out):
-        old = spark.read.parquet(out)
-        merged = old.join(batch.select(*keys), [old[k].eqNullSafe(batch[k]) for k in keys], "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(out)
+    staging = merge.Staging(spark)
+    try:
+        if merge.path_exists(spark, out):
+            old = spark.read.parquet(out)
+            keep = old.join(batch.select(*keys), [old[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
+            merged = staging.materialize(keep.unionByName(batch), "merged")
+        else:
+            merged = batch
+        merged.write.mode("overwrite").parquet(out)
+    finally:
+        staging.remove()
 
 
 def change_volume_stream(spark: SparkSession, source: str, delay: str = "35 days",
