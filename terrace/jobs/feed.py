@@ -33,8 +33,10 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines that cannot be loaded, with the first reason each fails."""
-    return feed.quarantined(parsed_lines(spark, data_dir))
+    """The feed lines that cannot be loaded, with the first reason each fails, stored per file."""
+    bad = feed.quarantined(parsed_lines(spark, data_dir))
+    store_by_file(bad, "feed_quarantine")
+    return bad
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
