@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.jobs.marts import (
-    build_transactions,
-    enriched,
-    newbuild_premium,
-    store_price_trends,
-    staged,
-    street_yearly_prices,
-)
+from terrace.jobs.marts import build_marts, build_transactions, enriched, staged, street_yearly_prices
 from terrace.operators import cleaning, geography
 from terrace.plans import analysis as AN
 from terrace.plans import quality as Q
 from terrace.sources.tables import read_table
-from terrace.sources.warehouse import publish_view
 
 
 def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,16 +173,7 @@ def change_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared rule over the staged, enriched and stored mart tables, one row per rule."""
-    st = publish_view(staged(spark, data_dir), "staged_sales")
-    en = publish_view(cleaning.enrich_sales(st), "enriched_sales")
-    street_yearly = street_yearly_prices(spark, data_dir)
-    tables = {
-        "staged_sales": st,
-        "enriched_sales": en,
-        "transactions": build_transactions(spark, data_dir),
-        "street_yearly_prices": street_yearly,
-        "price_trends": store_price_trends(street_yearly),
-        "newbuild_premium": newbuild_premium(spark, data_dir),
-    }
-    return Q.quality_report(tables, AN.street_single_county_check(en))
+    tables = build_marts(spark, data_dir)
+    checked = {name: tables[name] for name in Q.KEY_RULES}
+    return Q.quality_report(checked, AN.street_single_county_check(tables["enriched_sales"]))
 

@@ -87,26 +87,35 @@ def search_streets(spark: SparkSession, data_dir: str, pattern: str = "MILL", se
 MART_TABLES = ["transactions", "street_yearly_prices", "price_trends", "newbuild_premium", "missing_postcode"]
 
 
-def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store every mart from the raw records; one row per stored table with its row count.
+def build_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Build and store every mart; returns the staged and enriched views and the stored tables.
 
-    Staged and enriched sales are published as views.  The raw records are
-    parsed once: the fact table is stored first and the other marts read
-    their few columns from it.  Each table is replaced in full, so a rerun
-    after a stop leaves no partial output.
+    The raw records are parsed once: the fact table is stored first and the
+    other marts read their few columns from it.  Each table is replaced in
+    full, so a rerun after a stop leaves no partial output.
     """
     st = publish_view(staged(spark, data_dir), "staged_sales")
-    publish_view(cleaning.enrich_sales(st), "enriched_sales")
-    facts = publish_table(cleaning.transactions(enriched(spark, data_dir)), "transactions", partition_by=["sale_year"])
+    en = publish_view(cleaning.enrich_sales(st), "enriched_sales")
+    facts = publish_table(cleaning.transactions(en), "transactions", partition_by=["sale_year"])
     sales = facts.select(*cleaning.ENRICHED_COLUMNS)
     street = publish_table(marts.street_yearly_prices(sales), "street_yearly_prices")
-    stored = {
+    return {
+        "staged_sales": st,
+        "enriched_sales": en,
         "transactions": facts,
         "street_yearly_prices": street,
         "price_trends": store_price_trends(street),
         "newbuild_premium": publish_table(marts.newbuild_premium(sales), "newbuild_premium"),
         "missing_postcode": publish_table(marts.missing_postcode(sales), "missing_postcode"),
     }
+
+
+def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store every mart from the raw records; one row per stored table with its row count.
+
+    Staged and enriched sales are published as views; see ``build_marts``.
+    """
+    stored = build_marts(spark, data_dir)
     counts = [
         stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in MART_TABLES
