@@ -139,3 +139,20 @@ def percent_change(new, base, places: int | None = None) -> Column:
     """(new - base) / base * 100; NULL when the base is NULL or 0."""
     pct = F.try_divide(_col(new) - _col(base), _col(base)) * F.lit(100.0)
     return pct if places is None else round_half_away(pct, places)
+
+
+def absolute_premium(new, base) -> Column:
+    """Difference of two prices in whole pounds, half away from zero."""
+    return round_half_away(_col(new) - _col(base), 0)
+
+
+def percent_premium(new, base) -> Column:
+    """Premium of ``new`` over ``base`` in percent, to two places; NULL on a zero base."""
+    return percent_change(new, base, 2)
+
+
+def median_price(price: str, approx: bool = False, accuracy: int = 10000) -> Column:
+    """Median price of a group: the exact lower median, or Spark's quantile sketch when ``approx``."""
+    if approx:
+        return F.percentile_approx(price, 0.5, accuracy).cast("long")
+    return lower_median(price)

@@ -132,7 +132,7 @@ def postcode_sector_yearly_prices(spark: SparkSession, data_dir: str) -> DataFra
 
 def street_single_county_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning rows: street and postcode-prefix pairs found in several counties."""
-    return AN.street_single_county_check(enriched(spark, data_dir))
+    return Q.check_street_single_county(enriched(spark, data_dir))
 
 
 def postcode_coverage_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,5 +175,5 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared rule over the staged, enriched and stored mart tables, one row per rule."""
     tables = build_marts(spark, data_dir)
     checked = {name: tables[name] for name in Q.KEY_RULES}
-    return Q.quality_report(checked, AN.street_single_county_check(tables["enriched_sales"]))
+    return Q.quality_report(checked, Q.check_street_single_county(tables["enriched_sales"]))
 

@@ -389,12 +389,3 @@ def postcode_sector_yearly_prices(enriched: DataFrame) -> DataFrame:
         F.max(PRICE).alias("max_sale_price_gbp"),
         F.count_distinct("street").alias("street_count"),
     )
-
-
-def street_single_county_check(enriched: DataFrame) -> DataFrame:
-    """Street and postcode-prefix pairs recorded in more than one county (a warning)."""
-    sales = enriched.dropna(subset=["street", "postcode"]).withColumn(
-        "postcode_district", C.postcode_district("postcode")
-    )
-    out = sales.groupBy("street", "postcode_district").agg(F.count_distinct("county").alias("county_count"))
-    return out.filter(F.col("county_count") > 1)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.columns import band_bounds_hold
+from terrace.functions.columns import band_bounds_hold, postcode_district
 from terrace.schema import (
     ACCEPTED_RAW_CODES,
     BUILD_STATUS_LABELS,
@@ -60,6 +60,15 @@ def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
+def check_street_single_county(enriched: DataFrame) -> DataFrame:
+    """Street and postcode-prefix pairs recorded in more than one county (a warning)."""
+    sales = enriched.dropna(subset=["street", "postcode"]).withColumn(
+        "postcode_district", postcode_district("postcode")
+    )
+    out = sales.groupBy("street", "postcode_district").agg(F.count_distinct("county").alias("county_count"))
+    return out.filter(F.col("county_count") > 1)
+
+
 # Specific reports.
 
 

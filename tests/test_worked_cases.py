@@ -12,7 +12,7 @@ from terrace.functions import columns as C
 from terrace.operators.cleaning import enrich_sales, stage_sales
 from terrace.plans import marts
 from terrace.plans import quality as Q
-from terrace.plans.analysis import street_single_county_check
+from terrace.plans.quality import check_street_single_county
 from terrace.schema import RAW_COLUMNS, RAW_SCHEMA
 
 DEFAULTS = dict(
@@ -200,7 +200,7 @@ def test_street_single_county_warning(spark):
     sales = enrich_sales(stage_sales(raw(spark, [
         {"county": "KENT"}, {"county": "ESSEX"}, {"county": ""},
     ])))
-    rows = street_single_county_check(sales).collect()
+    rows = check_street_single_county(sales).collect()
     assert [(r.street, r.postcode_district, r.county_count) for r in rows] == [("ASH ROAD", "AB1", 2)]
 
 
