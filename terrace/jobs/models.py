@@ -8,6 +8,7 @@ from terrace.jobs.changes import snapshot
 from terrace.jobs.marts import enriched
 from terrace.plans import models as MO
 from terrace.plans import repeat_sales as RS
+from terrace.sources.tables import read_table
 
 
 def repeat_sales_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,12 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.repeat_sales_index(RS.repeat_sales_pairs(snapshot(spark, data_dir), with_county=True))
 
 
+def region_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly repeat-sales price index per region of the address's postcode, base year 100."""
+    pairs = RS.repeat_sales_pairs(snapshot(spark, data_dir), with_postcode_key=True)
+    return RS.region_repeat_sales_index(pairs, read_table(spark, data_dir, "postcode_directory"))
+
+
 def address_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale history of every address sold more than once."""
     return RS.address_sale_history(snapshot(spark, data_dir))

@@ -2,10 +2,10 @@
 
 An address is (paon, saon, street, postcode without white space, upper
 case).  Pairs come from one window over each address's sales.  The index is
-a least-squares fit of log price changes on year effects per county: Spark
-aggregates the pairs into each county's normal equations (one entry per
-pair of years, so their size depends on the calendar, not on the sales),
-and a small per-county solve runs in ``applyInPandas``.
+a least-squares fit of log price changes on year effects per area (county
+or region): Spark aggregates the pairs into each area's normal equations
+(one entry per pair of years, so their size depends on the calendar, not on
+the sales), and a small per-area solve runs in ``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.columns import parse_sale_date, postcode_key
+from terrace.operators.geography import directory_by_key
 
 ADDRESS = ["paon", "saon", "street", "postcode_key"]
 
@@ -40,8 +41,12 @@ def _address_order():
     return Window.partitionBy(*ADDRESS).orderBy("sale_date", "transaction_id", "price", F.col("county").asc_nulls_first())
 
 
-def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False) -> DataFrame:
-    """Each resale paired with the previous sale of the same address, with the annualised change."""
+def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False, with_postcode_key: bool = False) -> DataFrame:
+    """Each resale paired with the previous sale of the same address, with the annualised change.
+
+    ``with_county`` keeps the second sale's county and ``with_postcode_key``
+    the address's normalised postcode, for grouping the pairs by area.
+    """
     w = _address_order()
     sales = addressed_sales(current_raw)
     prev = {c: F.lag(c).over(w) for c in ["transaction_id", "sale_date", "price"]}
@@ -53,6 +58,7 @@ def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False) -> Dat
         prev["price"].alias("first_price_gbp"),
         F.col("price").alias("second_price_gbp"),
         F.col("county"),
+        F.col("postcode_key"),
     ).filter(F.col("first_transaction_id").isNotNull() | F.col("first_date").isNotNull())
     days = F.datediff("second_date", "first_date")
     ratio = F.try_divide(F.col("second_price_gbp").cast("double"), F.col("first_price_gbp").cast("double"))
@@ -64,7 +70,7 @@ def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False) -> Dat
     )
     cols = ["first_transaction_id", "second_transaction_id", "first_date", "second_date",
             "first_price_gbp", "second_price_gbp", "days_held", "annual_growth"]
-    return out.select(*cols, *(["county"] if with_county else []))
+    return out.select(*cols, *(["county"] if with_county else []), *(["postcode_key"] if with_postcode_key else []))
 
 
 def address_sale_history(current_raw: DataFrame) -> DataFrame:
@@ -82,20 +88,20 @@ def address_sale_history(current_raw: DataFrame) -> DataFrame:
     )
 
 
-def normal_equations(pairs: DataFrame) -> DataFrame:
-    """Per county, the least-squares normal equations of year effects as (county, i, j, a, c) entries.
+def normal_equations(pairs: DataFrame, area: str = "county") -> DataFrame:
+    """Per area, the least-squares normal equations of year effects as (area, i, j, a, c) entries.
 
     A pair from year y1 to y2 with log change r adds 1 to a[y1,y1] and
     a[y2,y2], -1 to a[y1,y2] and a[y2,y1], r to c[y2] and -r to c[y1].
     """
-    p = pairs.filter(F.col("county").isNotNull()).select(
-        "county",
+    p = pairs.filter(F.col(area).isNotNull()).select(
+        F.col(area).alias("area"),
         F.year("first_date").alias("y1"),
         F.year("second_date").alias("y2"),
         F.log(F.col("second_price_gbp") / F.col("first_price_gbp")).alias("r"),
     ).filter((F.col("y1") != F.col("y2")) & F.col("r").isNotNull())
     entries = p.select(
-        "county",
+        "area",
         F.explode(
             F.array(
                 F.struct(F.col("y1").alias("i"), F.col("y1").alias("j"), F.lit(1.0).alias("a"), (-F.col("r")).alias("c")),
@@ -104,16 +110,19 @@ def normal_equations(pairs: DataFrame) -> DataFrame:
                 F.struct(F.col("y2").alias("i"), F.col("y1").alias("j"), F.lit(-1.0).alias("a"), F.lit(0.0).alias("c")),
             )
         ).alias("e"),
-    ).select("county", "e.*")
-    return entries.groupBy("county", "i", "j").agg(F.sum("a").alias("a"), F.sum("c").alias("c"))
+    ).select("area", "e.*")
+    return entries.groupBy("area", "i", "j").agg(F.sum("a").alias("a"), F.sum("c").alias("c"))
 
 
-INDEX_SCHEMA = "county string, sale_year int, index_value double, pairs long"
+AREA_INDEX_SCHEMA = "area string, sale_year int, index_value double, pairs long"
 
 
-def solve_county_index(eq: pd.DataFrame) -> pd.DataFrame:
-    """Solve one county's normal equations with its earliest year as base (index 100)."""
-    county = eq["county"].iloc[0]
+def solve_area_index(eq: pd.DataFrame) -> pd.DataFrame:
+    """Solve one area's normal equations with its earliest year as base (index 100).
+
+    Years not linked to the base year by any chain of pairs are left out.
+    """
+    area = eq["area"].iloc[0]
     years = sorted(set(eq["i"]).union(eq["j"]))
     pos = {y: k for k, y in enumerate(years)}
     n = len(years)
@@ -138,7 +147,7 @@ def solve_county_index(eq: pd.DataFrame) -> pd.DataFrame:
         b[free] = np.linalg.solve(a[np.ix_(free, free)], c[free])
     return pd.DataFrame(
         {
-            "county": county,
+            "area": area,
             "sale_year": [years[k] for k in connected],
             "index_value": [100.0 * float(np.exp(b[k])) for k in connected],
             "pairs": [int(round(a[k, k])) for k in connected],
@@ -146,6 +155,32 @@ def solve_county_index(eq: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def area_repeat_sales_index(pairs: DataFrame, area: str) -> DataFrame:
+    """Yearly repeat-sales price index per value of ``area`` (base: the area's earliest pair year = 100)."""
+    solved = normal_equations(pairs, area).groupBy("area").applyInPandas(solve_area_index, AREA_INDEX_SCHEMA)
+    return solved.withColumnRenamed("area", area)
+
+
 def repeat_sales_index(pairs_with_county: DataFrame) -> DataFrame:
     """Yearly repeat-sales price index per county (base: the county's earliest pair year = 100)."""
-    return normal_equations(pairs_with_county).groupBy("county").applyInPandas(solve_county_index, INDEX_SCHEMA)
+    return area_repeat_sales_index(pairs_with_county, "county")
+
+
+def pairs_with_region(pairs_with_postcode_key: DataFrame, directory: DataFrame) -> DataFrame:
+    """Tag each pair with the region of its address's postcode, as sale enrichment does.
+
+    A postcode missing from the directory gives region 'Unknown'; a matched
+    directory row gives its region as it is, so a NULL region leaves the pair
+    out of the index.
+    """
+    regions = directory_by_key(directory).select(
+        F.col("_key").alias("postcode_key"), F.lit(True).alias("_matched"), F.col("_dir_region").alias("_r")
+    )
+    joined = pairs_with_postcode_key.join(regions, "postcode_key", "left")
+    region = F.when(F.col("_matched"), F.col("_r")).otherwise(F.lit("Unknown"))
+    return joined.withColumn("region", region).drop("_matched", "_r")
+
+
+def region_repeat_sales_index(pairs_with_postcode_key: DataFrame, directory: DataFrame) -> DataFrame:
+    """Yearly repeat-sales price index per region, so regions compare on like-for-like resales."""
+    return area_repeat_sales_index(pairs_with_region(pairs_with_postcode_key, directory), "region")

@@ -27,7 +27,7 @@ def test_repeat_sales_match_sql(spark, request, which, job, statement):
 
 
 def _brute_force_index(pairs):
-    """Least squares over the explicit design matrix, one county at a time."""
+    """Least squares over the explicit design matrix, one area (the last field) at a time."""
     out = {}
     by_county = {}
     for row in pairs:
@@ -75,6 +75,39 @@ def test_repeat_sales_index_matches_least_squares(spark, odd_dir):
         assert abs(got[key][0] - value) <= 1e-6 * max(1.0, value)
 
 
+def _regions_by_key(data_dir):
+    """Directory region per normalised postcode, the smallest raw postcode winning a clash."""
+    _, rows = duckdb_rows(
+        "SELECT upper(regexp_replace(postcode, '\\s', '', 'g')) AS k, postcode, region "
+        "FROM postcode_directory WHERE postcode IS NOT NULL",
+        data_dir,
+    )
+    best = {}
+    for key, postcode, region in rows:
+        if key not in best or postcode < best[key][0]:
+            best[key] = (postcode, region)
+    return {k: v[1] for k, v in best.items()}
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_region_repeat_sales_index_matches_least_squares(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    statement = sql.REPEAT_SALES_PAIRS_SQL.replace(
+        "FROM l WHERE p_date IS NOT NULL", ", postcode_key FROM l WHERE p_date IS NOT NULL"
+    )
+    _, pairs = duckdb_rows(statement, data_dir)
+    regions = _regions_by_key(data_dir)
+    tagged = [r[:-1] + (regions[r[-1]] if r[-1] in regions else "Unknown",) for r in pairs]
+    expected = _brute_force_index(tagged)
+    result = jobs.region_repeat_sales_index(spark, data_dir)
+    assert result.columns == ["region", "sale_year", "index_value", "pairs"]
+    got = {(r.region, r.sale_year): (r.index_value, r.pairs) for r in result.collect()}
+    assert set(got) == set(expected)
+    for key, (value, n) in expected.items():
+        assert got[key][1] == n
+        assert abs(got[key][0] - value) <= 1e-6 * max(1.0, value)
+
+
 def test_hedonic_model_beats_a_flat_guess_on_held_out_sales(spark, odd_dir):
     sales = enriched(spark, odd_dir).filter(F.col("sale_price_gbp") > 0)
     train, test = sales.randomSplit([0.8, 0.2], seed=11)
