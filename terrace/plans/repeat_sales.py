@@ -1,7 +1,8 @@
 """Repeat sales: resale pairs, address histories and a repeat-sales price index.
 
 An address is (paon, saon, street, postcode without white space, upper
-case).  Pairs come from one window over each address's sales.  The index is
+case).  Pairs link each sale to the previous sale of its address without
+holding any address in one task (see ``_linked_sales``).  The index is
 a least-squares fit of log price changes on year effects per area (county
 or region): Spark aggregates the pairs into each area's normal equations
 (one entry per pair of years, so their size depends on the calendar, not on
@@ -36,9 +37,71 @@ def addressed_sales(current_raw: DataFrame) -> DataFrame:
     )
 
 
-def _address_order():
-    # Sale date and id define the order; price and county only settle copies of one sale.
-    return Window.partitionBy(*ADDRESS).orderBy("sale_date", "transaction_id", "price", F.col("county").asc_nulls_first())
+# A group of identical copies larger than this emits its copy-to-copy pairs from several tasks.
+COPY_CHUNK = 100_000
+
+_ROW = ADDRESS + ["sale_date", "transaction_id", "price", "county"]
+
+
+def _same_day_order():
+    # Within an address and day, id orders the sales; price and county only settle ties.
+    return Window.partitionBy(*ADDRESS, "sale_date").orderBy("transaction_id", "price", F.col("county").asc_nulls_first())
+
+
+def _linked_sales(sales: DataFrame) -> DataFrame:
+    """Every distinct sale row with its copy count and the previous distinct row of its address.
+
+    Sales are ordered by (sale date, id, price, county) within an address.
+    No window holds a whole address: the previous row is found within the
+    same address and day, and the first row of a day takes the last row of
+    the address's previous sale day from a window over one row per sale day,
+    so that window is bounded by the calendar, not by the sales.  Identical
+    copies are counted first, with a map-side partial aggregate.
+    """
+    distinct = sales.groupBy(*_ROW).agg(F.count(F.lit(1)).alias("copies"))
+    day = _same_day_order()
+    ranked = distinct.withColumns(
+        {
+            "_rn": F.row_number().over(day),
+            "_day_rows": F.count(F.lit(1)).over(Window.partitionBy(*ADDRESS, "sale_date")),
+            "first_transaction_id": F.lag("transaction_id").over(day),
+            "first_price_gbp": F.lag("price").over(day),
+        }
+    )
+    later_in_day = ranked.filter(F.col("_rn") > 1).withColumn("first_date", F.col("sale_date"))
+    day_last = ranked.filter(F.col("_rn") == F.col("_day_rows"))
+    by_day = Window.partitionBy(*ADDRESS).orderBy("sale_date")
+    previous_day = day_last.select(
+        *[F.col(c).alias(f"_k_{c}") for c in ADDRESS + ["sale_date"]],
+        F.lag("transaction_id").over(by_day).alias("first_transaction_id"),
+        F.lag("sale_date").over(by_day).alias("first_date"),
+        F.lag("price").over(by_day).alias("first_price_gbp"),
+    )
+    first_in_day = ranked.filter(F.col("_rn") == 1).drop("first_transaction_id", "first_price_gbp")
+    on = [first_in_day[c].eqNullSafe(previous_day[f"_k_{c}"]) for c in ADDRESS + ["sale_date"]]
+    linked_first = first_in_day.join(previous_day, on, "left").drop(*[f"_k_{c}" for c in ADDRESS + ["sale_date"]])
+    cols = _ROW + ["copies", "first_transaction_id", "first_date", "first_price_gbp"]
+    return later_in_day.select(*cols).unionByName(linked_first.select(*cols))
+
+
+def _copy_pairs(linked: DataFrame) -> DataFrame:
+    """The pairs between consecutive identical copies: n copies give n - 1 pairs of a row with itself.
+
+    Large copy groups are cut into chunks of ``COPY_CHUNK`` and the chunks are
+    spread by hash before they are expanded, so no task emits a whole group.
+    """
+    extra = linked.filter(F.col("copies") > 1).withColumn("_extra", F.col("copies") - 1)
+    chunks = extra.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / F.lit(COPY_CHUNK)).cast("long")))
+    ).withColumn("_n", F.least(F.lit(COPY_CHUNK), F.col("_extra") - F.col("_chunk") * F.lit(COPY_CHUNK)))
+    spread = chunks.repartition("transaction_id", "sale_date", "_chunk")
+    rows = spread.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("long"))))
+    return rows.select(
+        *_ROW,
+        F.col("transaction_id").alias("first_transaction_id"),
+        F.col("sale_date").alias("first_date"),
+        F.col("price").alias("first_price_gbp"),
+    )
 
 
 def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False, with_postcode_key: bool = False) -> DataFrame:
@@ -47,15 +110,14 @@ def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False, with_p
     ``with_county`` keeps the second sale's county and ``with_postcode_key``
     the address's normalised postcode, for grouping the pairs by area.
     """
-    w = _address_order()
-    sales = addressed_sales(current_raw)
-    prev = {c: F.lag(c).over(w) for c in ["transaction_id", "sale_date", "price"]}
-    paired = sales.select(
-        prev["transaction_id"].alias("first_transaction_id"),
+    linked = _linked_sales(addressed_sales(current_raw))
+    first_copies = linked.select(*_ROW, "first_transaction_id", "first_date", "first_price_gbp")
+    paired = first_copies.unionByName(_copy_pairs(linked)).select(
+        "first_transaction_id",
         F.col("transaction_id").alias("second_transaction_id"),
-        prev["sale_date"].alias("first_date"),
+        "first_date",
         F.col("sale_date").alias("second_date"),
-        prev["price"].alias("first_price_gbp"),
+        "first_price_gbp",
         F.col("price").alias("second_price_gbp"),
         F.col("county"),
         F.col("postcode_key"),

@@ -12,6 +12,7 @@ from terrace.jobs import models as jobs
 from terrace.jobs import models_sql as sql
 from terrace.jobs.marts import enriched
 from terrace.plans import models as MO
+from terrace.plans import repeat_sales as RS
 
 from helpers import assert_same_rows, duckdb_rows
 
@@ -136,3 +137,49 @@ def test_growth_forecast_recovers_a_steady_trend(spark):
     assert abs(got["B"].forecast_growth_pct + 2.0) < 1e-6
     assert got["A"].forecast_year == 2024
     assert abs(got["A"].last_growth_pct - 5.0) < 1e-6
+
+
+def _lag_pairs(rows):
+    """Brute force: sort each address's sales and pair every sale with the one before it."""
+    by_address = {}
+    for r in rows:
+        key = (r["paon"], r["saon"], r["street"], r["postcode"].replace(" ", "").upper())
+        date = dt.date.fromisoformat(r["transfer_date"][:10])
+        by_address.setdefault(key, []).append((date, r["transaction_id"], r["price"], r["county"]))
+    out = []
+    for sales in by_address.values():
+        sales.sort(key=lambda s: (s[0], s[1], s[2], (s[3] is not None, s[3] or "")))
+        for a, b in zip(sales, sales[1:]):
+            out.append((a[1], b[1], a[0], b[0], a[2], b[2], (b[0] - a[0]).days))
+    return sorted(out)
+
+
+def test_pairs_split_a_hot_address_and_its_copies(spark, monkeypatch):
+    # Made-up sales: one address holds most rows, with several sales a day,
+    # groups of identical copies larger than the copy chunk, and a NULL saon.
+    monkeypatch.setattr(RS, "COPY_CHUNK", 3)
+    base = dict(saon=None, street="ASH ROAD", postcode="ab1 2cd", county="KENT")
+    rows = []
+    for d in range(12):
+        day = f"2019-0{1 + d % 9}-1{d % 10} 00:00"
+        for k in range(3):
+            rows.append({**base, "paon": "1", "transaction_id": f"t{d}-{k}", "price": 100000 + 1000 * d + k,
+                         "transfer_date": day})
+    rows += [{**base, "paon": "1", "transaction_id": "copy", "price": 150000, "transfer_date": "2019-03-13 00:00"}] * 8
+    rows += [{**base, "paon": "1", "transaction_id": "t0-0", "price": 100000, "transfer_date": "2019-01-10 00:00"}] * 4
+    rows += [{**base, "paon": "2", "saon": "FLAT A", "transaction_id": "x1", "price": 90000,
+              "transfer_date": "2018-05-01 00:00"},
+             {**base, "paon": "2", "saon": "FLAT A", "transaction_id": "x0", "price": 95000,
+              "transfer_date": "2018-05-01 00:00"},
+             {**base, "paon": "2", "saon": "FLAT B", "transaction_id": "y0", "price": 80000,
+              "transfer_date": "2020-05-01 00:00"}]
+    frame = spark.createDataFrame(
+        [(r["transaction_id"], r["price"], r["transfer_date"], r["postcode"], r["paon"], r["saon"], r["street"],
+          r["county"]) for r in rows],
+        "transaction_id string, price long, transfer_date string, postcode string, paon string, saon string, "
+        "street string, county string",
+    )
+    got = sorted(
+        tuple(r)[:7] for r in RS.repeat_sales_pairs(frame).collect()
+    )
+    assert got == _lag_pairs(rows)
