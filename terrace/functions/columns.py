@@ -126,6 +126,13 @@ def lower_median(c) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)").cast("long")
 
 
+def lower_quantile(name: str, q: float) -> Column:
+    """Discrete quantile: the smallest value with at least a share ``q`` of the non-NULL values at or below it."""
+    if not 0.0 < q <= 1.0:
+        raise ValueError("q must be in (0, 1]")
+    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{name}`)").cast("long")
+
+
 def round_half_away(x, places: int = 0) -> Column:
     """Round half away from zero; scaling first keeps ties stable across engines."""
     x = _col(x)

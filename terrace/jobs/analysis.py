@@ -110,6 +110,11 @@ def rolling_12m_district_prices(spark: SparkSession, data_dir: str) -> DataFrame
     return AN.rolling_12m_district_prices(enriched(spark, data_dir))
 
 
+def affordability_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly lower-quartile and median price per district, with their growth and an entry-pressure flag."""
+    return AN.affordability_by_district(enriched(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.price_outliers(enriched(spark, data_dir))
 

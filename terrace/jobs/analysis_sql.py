@@ -239,6 +239,33 @@ FROM m
 WINDOW w AS (PARTITION BY district ORDER BY mi RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
 
+AFFORDABILITY_BY_DISTRICT_SQL = f"""
+WITH enriched AS ({ENRICHED_SALES_SQL}),
+s AS (
+  SELECT district, sale_year, sale_price_gbp AS p,
+    row_number() OVER (PARTITION BY district, sale_year ORDER BY sale_price_gbp) AS pos,
+    count(*) OVER (PARTITION BY district, sale_year) AS n
+  FROM enriched WHERE district IS NOT NULL AND sale_price_gbp IS NOT NULL
+),
+y AS (
+  SELECT district, sale_year, any_value(n) AS priced_sales,
+    min(p) FILTER (WHERE pos = CAST(ceil(n * 0.25) AS BIGINT)) AS lq,
+    min(p) FILTER (WHERE pos = CAST(ceil(n * 0.5) AS BIGINT)) AS med
+  FROM s GROUP BY ALL
+),
+g AS (
+  SELECT y.*,
+    (y.lq - prev.lq) / nullif(CAST(prev.lq AS DOUBLE), 0) * 100 AS lq_growth,
+    (y.med - prev.med) / nullif(CAST(prev.med AS DOUBLE), 0) * 100 AS med_growth
+  FROM y LEFT JOIN y AS prev ON prev.district = y.district AND prev.sale_year = y.sale_year - 1
+)
+SELECT district, sale_year, priced_sales, lq AS lower_quartile_price_gbp, med AS median_price_gbp,
+  lq / nullif(CAST(med AS DOUBLE), 0) AS lower_quartile_to_median,
+  lq_growth AS lower_quartile_growth_pct, med_growth AS median_growth_pct,
+  lq_growth > med_growth AS entry_pressure
+FROM g
+"""
+
 PRICE_OUTLIERS_SQL = f"""
 WITH enriched AS ({ENRICHED_SALES_SQL}),
 s AS (

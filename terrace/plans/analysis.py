@@ -243,6 +243,37 @@ def district_yearly_price_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
+def affordability_by_district(enriched: DataFrame) -> DataFrame:
+    """Entry-level prices per district and year: lower quartile against the lower median.
+
+    Both quantiles are discrete (an actual sale price).  The growth of each
+    is taken against the district's previous calendar year, and
+    ``entry_pressure`` is true when the lower quartile rose faster than the
+    median, i.e. the cheapest homes became less affordable relative to the
+    typical one.  One aggregate with a map-side partial phase, then one
+    window over the yearly rows of each district.
+    """
+    yearly = _priced(enriched, "district").groupBy("district", "sale_year").agg(
+        F.count(F.lit(1)).alias("priced_sales"),
+        C.lower_quantile(PRICE, 0.25).alias("lower_quartile_price_gbp"),
+        C.lower_median(PRICE).alias("median_price_gbp"),
+    )
+    out = _with_previous_year(
+        yearly, ["district"], {"lower_quartile_price_gbp": "_prev_lq", "median_price_gbp": "_prev_median"}
+    )
+    lq_growth = C.percent_change(F.col("lower_quartile_price_gbp"), F.col("_prev_lq"))
+    median_growth = C.percent_change(F.col("median_price_gbp"), F.col("_prev_median"))
+    return out.select(
+        "district", "sale_year", "priced_sales", "lower_quartile_price_gbp", "median_price_gbp",
+        F.try_divide(F.col("lower_quartile_price_gbp").cast("double"), F.col("median_price_gbp")).alias(
+            "lower_quartile_to_median"
+        ),
+        lq_growth.alias("lower_quartile_growth_pct"),
+        median_growth.alias("median_growth_pct"),
+        (lq_growth > median_growth).alias("entry_pressure"),
+    )
+
+
 def _share(df: DataFrame, keys: list[str], count: str = "sales") -> DataFrame:
     """Each row's share of its group's total (a window over aggregated rows)."""
     return df.withColumn("share", F.col(count) / F.sum(count).over(Window.partitionBy(*keys)))

@@ -27,6 +27,7 @@ CASES = [
     (jobs.district_growth_ranking, sql.DISTRICT_GROWTH_RANKING_SQL),
     (jobs.rolling_12m_district_prices, sql.ROLLING_12M_DISTRICT_PRICES_SQL),
     (jobs.price_outliers, sql.PRICE_OUTLIERS_SQL),
+    (jobs.affordability_by_district, sql.AFFORDABILITY_BY_DISTRICT_SQL),
     (jobs.seasonality_index, sql.SEASONALITY_INDEX_SQL),
     (jobs.price_heat_grid, sql.PRICE_HEAT_GRID_SQL),
     (jobs.street_spelling_variants, sql.STREET_SPELLING_VARIANTS_SQL),

@@ -212,3 +212,25 @@ def test_quality_report_covers_every_rule(spark, odd_dir):
     assert {r.status for r in report} <= {"pass", "fail", "warn"}
     by_check = {(r.model, r.check): r for r in report}
     assert by_check[("enriched_sales", "street_postcode_single_county")].severity == "warn"
+
+
+def test_affordability_quartile_median_and_pressure(spark):
+    from terrace.plans.analysis import affordability_by_district
+
+    # 2019: prices 100..800k (8 sales) -> lower quartile is the 2nd (200k), median the 4th (400k).
+    # 2020: 5 sales -> quartile is the 2nd (260k), median the 3rd (420k); an unpriced sale is left out.
+    # 2022 follows a missing year, so it has no growth.
+    rows = [{"price": p * 1000, "transfer_date": "2019-03-01 00:00"} for p in (800, 100, 700, 200, 600, 300, 500, 400)]
+    rows += [{"price": p * 1000, "transfer_date": "2020-03-01 00:00"} for p in (900, 260, 420, 100, 500)]
+    rows += [{"price": None, "transfer_date": "2020-04-01 00:00"}, {"price": 5, "transfer_date": "2022-01-01 00:00"},
+             {"price": 1, "district": None}]
+    got = {r.sale_year: r for r in affordability_by_district(enrich_sales(stage_sales(raw(spark, rows)))).collect()}
+    assert set(got) == {2019, 2020, 2022}
+    assert (got[2019].priced_sales, got[2019].lower_quartile_price_gbp, got[2019].median_price_gbp) == (8, 200000, 400000)
+    assert got[2019].lower_quartile_growth_pct is None and got[2019].entry_pressure is None
+    assert (got[2020].priced_sales, got[2020].lower_quartile_price_gbp, got[2020].median_price_gbp) == (5, 260000, 420000)
+    assert got[2020].lower_quartile_growth_pct == pytest.approx(30.0)
+    assert got[2020].median_growth_pct == pytest.approx(5.0)
+    assert got[2020].entry_pressure is True
+    assert got[2020].lower_quartile_to_median == pytest.approx(260 / 420)
+    assert got[2022].median_growth_pct is None
