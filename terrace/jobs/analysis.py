@@ -115,6 +115,11 @@ def affordability_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.affordability_by_district(enriched(spark, data_dir))
 
 
+def district_mix_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly district price index with a fixed mix of property type and build status."""
+    return AN.district_mix_adjusted_index(enriched(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.price_outliers(enriched(spark, data_dir))
 

@@ -266,6 +266,37 @@ SELECT district, sale_year, priced_sales, lq AS lower_quartile_price_gbp, med AS
 FROM g
 """
 
+DISTRICT_MIX_ADJUSTED_INDEX_SQL = f"""
+WITH enriched AS ({ENRICHED_SALES_SQL}),
+c AS (
+  SELECT district, sale_year, sale_month, property_type, build_status,
+    count(*) AS n, avg(ln(sale_price_gbp)) AS mean_log, sum(ln(sale_price_gbp)) AS log_sum
+  FROM enriched
+  WHERE district IS NOT NULL AND property_type IS NOT NULL AND build_status IS NOT NULL
+    AND sale_price_gbp IS NOT NULL AND sale_price_gbp > 0
+  GROUP BY ALL
+),
+w AS (
+  SELECT district, property_type, build_status,
+    sum(n) / sum(sum(n)) OVER (PARTITION BY district) AS weight
+  FROM c GROUP BY district, property_type, build_status
+),
+m AS (
+  SELECT c.district, sale_year, sale_month, CAST(sum(n) AS BIGINT) AS sales, count(*) AS cells,
+    sum(log_sum) / sum(n) AS raw_level, sum(weight * mean_log) / sum(weight) AS adj_level
+  FROM c JOIN w USING (district, property_type, build_status)
+  GROUP BY c.district, sale_year, sale_month
+),
+b AS (
+  SELECT *, first(adj_level) OVER o AS adj0, first(raw_level) OVER o AS raw0
+  FROM m WINDOW o AS (PARTITION BY district ORDER BY sale_year, sale_month)
+)
+SELECT district, sale_year, sale_month, sales, cells,
+  exp(raw_level) AS geo_mean_price_gbp, exp(adj_level) AS mix_adjusted_price_gbp,
+  exp(adj_level - adj0) * 100 AS mix_adjusted_index, exp(raw_level - raw0) * 100 AS raw_index
+FROM b
+"""
+
 PRICE_OUTLIERS_SQL = f"""
 WITH enriched AS ({ENRICHED_SALES_SQL}),
 s AS (

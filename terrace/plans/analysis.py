@@ -274,6 +274,50 @@ def affordability_by_district(enriched: DataFrame) -> DataFrame:
     )
 
 
+MIX_CELL = ["property_type", "build_status"]
+
+
+def district_mix_adjusted_index(enriched: DataFrame) -> DataFrame:
+    """Monthly mix-adjusted price index per district, against its first month (= 100).
+
+    Sales are stratified into cells of property type and build status.  Each
+    month's level is the weighted mean of the cells' mean log prices, with
+    the district's share of sales per cell over all months as fixed weights
+    (re-normalised over the cells sold that month), so a month selling more
+    detached or new homes does not read as a price rise.  ``raw_index`` is
+    the plain geometric mean on the same base, for comparison.
+
+    The work is one aggregate to district x month x cell rows (map-side
+    partial) and one shuffle of those rows by district; the cell weights,
+    the monthly levels and the base month are then found inside each
+    district's rows, whose number is bounded by the calendar and the cells.
+    """
+    sales = _priced(enriched, "district", *MIX_CELL).filter(F.col(PRICE) > 0)
+    month_keys = ["district", "sale_year", "sale_month"]
+    cells = sales.groupBy(*month_keys, *MIX_CELL).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.ln(PRICE)).alias("_log_sum")
+    )
+    weighted = cells.withColumn(
+        "_w",
+        F.sum("_n").over(Window.partitionBy("district", *MIX_CELL)) / F.sum("_n").over(Window.partitionBy("district")),
+    )
+    monthly = weighted.groupBy(*month_keys).agg(
+        F.sum("_n").alias("sales"),
+        F.count(F.lit(1)).alias("cells"),
+        (F.sum("_log_sum") / F.sum("_n")).alias("_raw"),
+        (F.sum(F.col("_w") * F.col("_log_sum") / F.col("_n")) / F.sum("_w")).alias("_adj"),
+    )
+    w = Window.partitionBy("district").orderBy("sale_year", "sale_month")
+    base = {c: F.first(c).over(w) for c in ["_raw", "_adj"]}
+    return monthly.select(
+        *month_keys, "sales", "cells",
+        F.exp("_raw").alias("geo_mean_price_gbp"),
+        F.exp("_adj").alias("mix_adjusted_price_gbp"),
+        (F.exp(F.col("_adj") - base["_adj"]) * F.lit(100.0)).alias("mix_adjusted_index"),
+        (F.exp(F.col("_raw") - base["_raw"]) * F.lit(100.0)).alias("raw_index"),
+    )
+
+
 def _share(df: DataFrame, keys: list[str], count: str = "sales") -> DataFrame:
     """Each row's share of its group's total (a window over aggregated rows)."""
     return df.withColumn("share", F.col(count) / F.sum(count).over(Window.partitionBy(*keys)))

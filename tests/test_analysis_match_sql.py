@@ -50,3 +50,20 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, statement):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), statement, data_dir)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_mix_adjusted_index_matches_sql_within_float_error(spark, request, which):
+    # Logs and exponentials summed in another order differ in the last bits,
+    # so the rows are matched on their keys and compared with a tolerance.
+    from helpers import duckdb_rows
+
+    data_dir = request.getfixturevalue(which)
+    df = jobs.district_mix_adjusted_index(spark, data_dir)
+    cols, expected = duckdb_rows(sql.DISTRICT_MIX_ADJUSTED_INDEX_SQL, data_dir)
+    assert df.columns == cols
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in df.collect()}
+    want = {tuple(r)[:3]: tuple(r)[3:] for r in expected}
+    assert got.keys() == want.keys() and len(got) == len(expected)
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-9), key

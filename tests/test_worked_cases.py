@@ -234,3 +234,24 @@ def test_affordability_quartile_median_and_pressure(spark):
     assert got[2020].entry_pressure is True
     assert got[2020].lower_quartile_to_median == pytest.approx(260 / 420)
     assert got[2022].median_growth_pct is None
+
+
+def test_mix_adjusted_index_ignores_a_shift_in_mix(spark):
+    from terrace.plans.analysis import district_mix_adjusted_index
+
+    # Flats sell at 100k and detached homes at 400k in both months; only the
+    # mix changes (3 flats + 1 detached, then 1 flat + 3 detached).
+    jan = [{"property_type": "F", "price": 100000, "transfer_date": "2021-01-05 00:00"}] * 3
+    jan += [{"property_type": "D", "price": 400000, "transfer_date": "2021-01-06 00:00"}]
+    feb = [{"property_type": "F", "price": 100000, "transfer_date": "2021-02-05 00:00"}]
+    feb += [{"property_type": "D", "price": 400000, "transfer_date": "2021-02-06 00:00"}] * 3
+    odd = [{"property_type": "X", "price": 900000, "transfer_date": "2021-02-07 00:00"},
+           {"price": 0, "transfer_date": "2021-02-08 00:00"}]
+    rows = district_mix_adjusted_index(enrich_sales(stage_sales(raw(spark, jan + feb + odd)))).orderBy("sale_month").collect()
+    assert [(r.sale_month, r.sales, r.cells) for r in rows] == [(1, 4, 2), (2, 4, 2)]
+    assert rows[0].mix_adjusted_index == pytest.approx(100.0)
+    assert rows[1].mix_adjusted_index == pytest.approx(100.0)
+    # Equal weights (4 sales of each type overall): the level is the geometric mean of 100k and 400k.
+    assert rows[1].mix_adjusted_price_gbp == pytest.approx(200000.0)
+    # The plain geometric mean moves from 100k^0.75 * 400k^0.25 to 100k^0.25 * 400k^0.75, a factor of 2.
+    assert rows[1].raw_index == pytest.approx(200.0)
