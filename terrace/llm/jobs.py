@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from terrace.llm.decontamination import find_contamination
 from terrace.llm.language_id import identify_languages, learn_languages
+from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.packing import default_ranks_file, pack_documents
 from terrace.llm.personal_data import KINDS, find_personal_data
 from terrace.llm.quality_rules import judge_documents
+from terrace.llm.repeated_lines import repeated_lines
 from terrace.llm.sharding import assign_shards
 from terrace.llm.toxicity import learn_toxicity, score_toxicity
 from terrace.llm.url_filters import Rule, judge_urls
@@ -57,6 +59,16 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.drop("lang"), known).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document, and which one of each class stays."""
+    return near_duplicates(documents(spark, data_dir)).select("doc_id", "class_id", F.col("first").alias("kept"), "n_words")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every line, its links to lines a few edits away, and whether it stays."""
+    return repeated_lines(documents(spark, data_dir)).drop("row_key")
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard out of 40, with row counts at most one apart."""
     data = F.col("text").cast("binary")
@@ -100,6 +112,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base],
+        *[F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))

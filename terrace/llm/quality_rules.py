@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from terrace.llm.columns import WORD_BREAK, bind, split_words, total
 
 SYMBOLS = "#*$%&|<>"
-#: A sentence end, possibly closed by quotes or brackets.
-SENTENCE_END = "[.!?:;…。！？][\"'”’»)\\]}]*\\s*$"
-#: Three or more items divided by menu separators.
-NAVIGATION = "(?:[^|>»›·•]*\\s[|>»›·•](?:\\s|$)){2}"
+#: A sentence end, possibly closed by quotes or brackets, in the last signs of a line.
+SENTENCE_END = "[.!?:;…。！？][\"'”’»)\\]}]*$"
+#: A menu separator standing alone between its items.
+SEPARATOR = "\\s[|>»›·•](?=\\s|$)"
+#: Longer lines are prose, even if they mention a licence or a privacy policy.
+LONGEST_BOILERPLATE = 300
 BOILERPLATE = (
     "(?i)\\b(?:all rights reserved|licensed under|released under the|this work is licensed"
     "|accept (?:all )?cookies|we use cookies|enable javascript|terms of (?:use|service)|privacy policy"
@@ -28,15 +30,15 @@ BOILERPLATE = (
 
 def line_passes(line: Column) -> Column:
     """True for a blank line and for one that no rule rejects."""
-    words = F.size(F.split(F.trim(line), WORD_BREAK))
-    symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    shouts = F.length(line) - F.length(F.translate(line, "!?", ""))
+    length = F.length(line)
+    symbols = length - F.length(F.translate(line, SYMBOLS, ""))
+    shouts = length - F.length(F.translate(line, "!?", ""))
     return ~line.rlike("\\S") | (
-        line.rlike(SENTENCE_END)
-        & (symbols * 10 <= words + 10)
-        & (shouts * 2 <= words + 4)
-        & ~line.rlike(NAVIGATION)
-        & ~line.rlike(BOILERPLATE)
+        F.right(F.rtrim(line), F.lit(6)).rlike(SENTENCE_END)
+        & (symbols * 60 <= length + 60)
+        & (shouts * 12 <= length + 24)
+        & (F.regexp_count(line, F.lit(SEPARATOR)) < 2)
+        & ((length > LONGEST_BOILERPLATE) | ~line.rlike(BOILERPLATE))
     )
 
 

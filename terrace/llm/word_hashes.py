@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -49,13 +49,28 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    if n <= len(_UP):
+        return _UP[:n], _DOWN[:n]
+    steps = np.full((2, n), [[BASE], [_INVERSE]])
+    steps[:, 0] = 1
+    up, down = np.multiply.accumulate(steps, axis=1)
+    return up, down
 
 
-_UP, _DOWN = _powers(_BASE, BLOCK), _powers(_INVERSE, BLOCK)
+_UP = _DOWN = np.zeros(0, np.uint64)
+_UP, _DOWN = powers(BLOCK)
+
+
+def text_chunks(texts: pa.Array, size: int = 1 << 22):
+    """Slices of a text column of about ``size`` bytes, so that memory doesn't grow with a batch."""
+    at = text_bytes(texts)[1]
+    done = 0
+    while done < len(texts):
+        upto = max(done + 1, int(np.searchsorted(at, at[done] + size, "right")) - 1)
+        yield texts.slice(done, upto - done)
+        done = upto
 
 
 @dataclass
@@ -86,7 +101,7 @@ def hash_words(texts: pa.Array, cut: int | None = None) -> Words:
         origin = start[done]
         upto = max(done + 1, int(np.searchsorted(end, origin + BLOCK, "right")))
         size = int(end[upto - 1] - origin)
-        up, down = (_UP, _DOWN) if size <= BLOCK else (_powers(_BASE, size), _powers(_INVERSE, size))
+        up, down = powers(size)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_VALUES[code[origin:origin + size]] * up[:size], out=sums[1:])
         a = start[done:upto] - origin
@@ -100,5 +115,5 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     n = max(0, len(hashes) - size + 1)
     out = np.zeros(n, np.uint64)
     for k in range(size):
-        out = out * _BASE + hashes[k:k + n]
+        out = out * BASE + hashes[k:k + n]
     return scramble(out)
