@@ -104,11 +104,11 @@ def postcode_district(postcode) -> Column:
 
 
 def postcode_missing_reason(postcode) -> Column:
-    """'null', 'empty_string' or 'too_short' (untrimmed length at most 2), else NULL."""
+    """'null', 'empty_string' (nothing but white space) or 'too_short' (untrimmed length at most 2), else NULL."""
     p = _col(postcode)
     return (
         F.when(p.isNull(), F.lit("null"))
-        .when(F.length(F.trim(p)) == 0, F.lit("empty_string"))
+        .when(~p.rlike(r"\S"), F.lit("empty_string"))
         .when(F.length(p) <= 2, F.lit("too_short"))
     )
 

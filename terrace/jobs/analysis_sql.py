@@ -278,12 +278,13 @@ c AS (
 ),
 w AS (
   SELECT district, property_type, build_status,
-    sum(n) / sum(sum(n)) OVER (PARTITION BY district) AS weight
+    sum(n) / sum(sum(n)) OVER (PARTITION BY district) AS weight, sum(log_sum) / sum(n) AS usual,
+    sum(sum(log_sum)) OVER (PARTITION BY district) / sum(sum(n)) OVER (PARTITION BY district) AS district_level
   FROM c GROUP BY district, property_type, build_status
 ),
 m AS (
   SELECT c.district, sale_year, sale_month, CAST(sum(n) AS BIGINT) AS sales, count(*) AS cells,
-    sum(log_sum) / sum(n) AS raw_level, sum(weight * mean_log) / sum(weight) AS adj_level
+    sum(log_sum) / sum(n) AS raw_level, any_value(district_level) + sum(weight * (mean_log - usual)) / sum(weight) AS adj_level
   FROM c JOIN w USING (district, property_type, build_status)
   GROUP BY c.district, sale_year, sale_month
 ),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,23 @@ def current_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(spark, data_dir)
 
 
+def table_for(name: str, data_dir: str) -> str:
+    """Name of a stored table kept up to date from ``data_dir``; each source folder has its own."""
+    return f"{name}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change files into the stored current sales table and return its rows.
 
-    The table is rebuilt from the snapshot, then upserted: only the id
-    buckets holding changed ids are rewritten.
+    The first run stores the snapshot.  Every run then applies the changes
+    that are new to the table and rewrites only the id buckets they touch.
     """
+    name = table_for("current_sales", data_dir)
     updates = read_table(spark, data_dir, "price_paid_updates")
-    merge.create_stored(CH.with_id_bucket(snapshot(spark, data_dir)), "current_sales", ["id_bucket"])
-    merge.upsert_changes(spark, "current_sales", CH.latest_changes(updates), CH.with_id_bucket, ["id_bucket"])
-    return spark.read.parquet(stored_path(spark, "current_sales")).select(*RAW_COLUMNS)
+    if not merge.is_stored(spark, name):
+        merge.create_stored(CH.with_id_bucket(snapshot(spark, data_dir)), name, ["id_bucket"])
+    merge.upsert_changes(spark, name, CH.latest_changes(updates), CH.with_id_bucket, ["id_bucket"])
+    return spark.read.parquet(stored_path(spark, name)).select(*RAW_COLUMNS)
 
 
 def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +75,26 @@ def market_activity_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     Each month's changes are upserted into a month-partitioned copy of the
     current sales; only the sale months they touch (before or after the
     change) are recomputed and rewritten in the activity table, and months
-    left without sales are cleared.
+    left without sales are cleared.  Later runs continue from both tables.
     """
-    sales_name, activity_name = "activity_sales", "market_activity_incremental"
-    parts = ["sale_year", "sale_month"]
+    sales_name, activity_name = table_for("activity_sales", data_dir), table_for("market_activity_incremental", data_dir)
+    parts, activity_path = ["sale_year", "sale_month"], stored_path(spark, activity_name)
     updates = read_table(spark, data_dir, "price_paid_updates")
-    current = merge.create_stored(ACT.with_sale_month(snapshot(spark, data_dir)), sales_name, parts)
-    activity = publish_table(ACT.market_activity(current), activity_name, partition_by=parts)
-    activity_schema = activity.schema
-    activity_path = stored_path(spark, activity_name)
-    sales_schema = current.schema
-    for year, month in _publication_months(updates):
-        batch = updates.filter((F.year("published") == year) & (F.month("published") == month))
-        touched = merge.upsert_changes(spark, sales_name, CH.latest_changes(batch), ACT.with_sale_month, parts)
-        if not touched:
-            continue
-        in_touched = F.struct(*parts).isin([F.struct(F.lit(y), F.lit(m)) for y, m in touched])
-        rows = merge.read_stored_rows(spark, sales_name, sales_schema).filter(in_touched)
+    if not (merge.is_stored(spark, sales_name) and merge.path_exists(spark, f"{activity_path}/_SUCCESS")):
+        current = merge.create_stored(ACT.with_sale_month(snapshot(spark, data_dir)), sales_name, parts)
+        publish_table(ACT.market_activity(current), activity_name, partition_by=parts)
+    sales_schema = spark.read.parquet(stored_path(spark, sales_name)).schema
+    activity_schema = spark.read.parquet(activity_path).schema
+
+    def refresh(touched: DataFrame) -> None:
+        rows = merge.read_stored_rows(spark, sales_name, sales_schema).join(touched, parts, "left_semi")
         refreshed = ACT.market_activity(rows.select(*RAW_COLUMNS))
-        present = {tuple(r) for r in refreshed.select(*parts).distinct().collect()}
         merge.write_partitions(refreshed, activity_path, parts)
-        merge.clear_partitions(spark, activity_path, activity_schema, parts, [t for t in touched if t not in present])
+        merge.clear_partitions(activity_path, activity_schema, touched.join(refreshed, parts, "left_anti"))
+
+    for year, month in _publication_months(updates):
+        batch = updates.filter((F.year("published") == year) & (F.month("published") == month))
+        merge.upsert_changes(spark, sales_name, CH.latest_changes(batch), ACT.with_sale_month, parts, refresh)
     return spark.read.schema(activity_schema).parquet(activity_path).select(*ACT.ACTIVITY_COLUMNS)
 
 
@@ -99,9 +107,11 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the year partitions holding changed sales, before or after the
     change, are rewritten; a sale moved to another year leaves its old one.
+    The table is built once, and later runs continue from what is stored.
     """
-    name = "transactions_current"
-    merge.create_stored(_fact_rows(snapshot(spark, data_dir)), name, ["sale_year"])
+    name = table_for("transactions_current", data_dir)
+    if not merge.is_stored(spark, name):
+        merge.create_stored(_fact_rows(snapshot(spark, data_dir)), name, ["sale_year"])
     updates = read_table(spark, data_dir, "price_paid_updates")
     merge.upsert_changes(spark, name, CH.latest_changes(updates), _fact_rows, ["sale_year"])
     return spark.read.parquet(stored_path(spark, name)).select(*UPSERT_COLUMNS)

@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from terrace.operators import cleaning
 from terrace.plans import marts
+from terrace.schema import RAW_COLUMNS
+from terrace.sources.feed import RAW_SALES, loaded_lines
+from terrace.sources.merge import write_partitions
 from terrace.sources.tables import read_table
-from terrace.sources.warehouse import publish_table, publish_view
+from terrace.sources.warehouse import publish_table, publish_view, stored_path
 
 
 def load_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the published records unchanged, with their declared schema, as ``raw_sales``."""
-    return publish_table(read_table(spark, data_dir, "price_paid"), "raw_sales")
+    """Store the published records unchanged, with their declared schema, in the raw sales table.
+
+    They fill one partition of it, beside those of the loaded feed files.
+    """
+    source = F.lit("price_paid").alias("file_name")
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("line_id", "long"), ("line_no", "int"))]
+    rows = read_table(spark, data_dir, "price_paid").select(source, *none, *RAW_COLUMNS)
+    write_partitions(rows, stored_path(spark, RAW_SALES), ["file_name"])
+    return loaded_lines(spark).where(F.col("file_name") == "price_paid").select(*RAW_COLUMNS)
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:

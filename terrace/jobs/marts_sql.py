@@ -63,87 +63,31 @@ FROM enriched
 
 RAW_SALES_SQL = "SELECT * FROM price_paid"
 
-# Sales with a street, with the postcode sector and flag, then one row per
-# location and year with sales.
-_STREET_STATS = f"""
-enriched AS ({ENRICHED_SALES_SQL}),
-classified AS (
-  SELECT sale_year, sale_price_gbp, street, county, district, town_city,
-    CASE WHEN length(trim(postcode)) > 2
-         THEN substr(trim(postcode), 1, length(trim(postcode)) - 2) END AS postcode_sector,
-    coalesce(length(trim(postcode)) > 2, false) AS has_postcode
-  FROM enriched WHERE street IS NOT NULL
-),
-yearly AS (
-  SELECT sale_year, street, county, district, town_city, postcode_sector, has_postcode,
-    count(*) AS transaction_count,
-    avg(sale_price_gbp) AS avg_sale_price_gbp,
-    CAST(quantile_disc(sale_price_gbp, 0.5) AS BIGINT) AS median_sale_price_gbp,
-    min(sale_price_gbp) AS min_sale_price_gbp,
-    max(sale_price_gbp) AS max_sale_price_gbp,
-    CAST(sum(sale_price_gbp) AS BIGINT) AS total_sale_value_gbp
-  FROM classified
-  GROUP BY sale_year, street, county, district, town_city, postcode_sector, has_postcode
-),
-years AS (SELECT DISTINCT sale_year FROM yearly)
-"""
-
+# The price in force in a year is looked up by an as-of join on the priced years.
 STREET_YEARLY_PRICES_SQL = f"""
-WITH {_STREET_STATS},
-locations AS (
-  SELECT street, county, district, town_city, postcode_sector, has_postcode, min(sale_year) AS first_year
-  FROM yearly GROUP BY street, county, district, town_city, postcode_sector, has_postcode
-),
-grid AS (
-  SELECT y.sale_year, l.street, l.county, l.district, l.town_city, l.postcode_sector, l.has_postcode
-  FROM locations l JOIN years y ON y.sale_year >= l.first_year
-),
-filled AS (
-  SELECT g.sale_year, g.street, g.county, g.district, g.town_city, g.postcode_sector, g.has_postcode,
-    coalesce(t.transaction_count, 0) AS transaction_count,
-    t.avg_sale_price_gbp, t.median_sale_price_gbp, t.min_sale_price_gbp, t.max_sale_price_gbp,
-    t.total_sale_value_gbp,
-    last_value(t.avg_sale_price_gbp IGNORE NULLS) OVER w AS avg_sale_price_gbp_filled,
-    last_value(t.median_sale_price_gbp IGNORE NULLS) OVER w AS median_sale_price_gbp_filled
-  FROM grid g LEFT JOIN yearly t
-    ON t.sale_year = g.sale_year AND t.street = g.street
-   AND t.county IS NOT DISTINCT FROM g.county AND t.district IS NOT DISTINCT FROM g.district
-   AND t.town_city IS NOT DISTINCT FROM g.town_city
-   AND t.postcode_sector IS NOT DISTINCT FROM g.postcode_sector AND t.has_postcode = g.has_postcode
-  WINDOW w AS (PARTITION BY g.street, g.county, g.district, g.town_city, g.postcode_sector, g.has_postcode
-               ORDER BY g.sale_year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT * FROM filled WHERE avg_sale_price_gbp_filled IS NOT NULL
-"""
-
-STREET_YEARLY_PRICES_SECTOR_SQL = f"""
-WITH {_STREET_STATS},
-locations AS (
-  SELECT DISTINCT street, county, district, town_city, postcode_sector, has_postcode FROM yearly
+WITH enriched AS ({ENRICHED_SALES_SQL}),
+sales AS (
+  SELECT sale_year AS y, sale_price_gbp AS p, to_json(place)::VARCHAR AS k, place
+  FROM (SELECT *, struct_pack(street, county, district, town_city,
+                              postcode_sector := left(nullif(trim(postcode), left(trim(postcode), 2)), -2),
+                              has_postcode := length(coalesce(trim(postcode), '')) > 2) AS place
+        FROM enriched WHERE street IS NOT NULL)
 ),
-grid AS (SELECT y.sale_year, l.* FROM locations l CROSS JOIN years y),
-joined AS (
-  SELECT g.sale_year, g.street, g.county, g.district, g.town_city, g.postcode_sector, g.has_postcode,
-    coalesce(t.transaction_count, 0) AS transaction_count,
-    t.avg_sale_price_gbp, t.median_sale_price_gbp, t.min_sale_price_gbp, t.max_sale_price_gbp,
-    t.total_sale_value_gbp
-  FROM grid g LEFT JOIN yearly t
-    ON t.street = g.street AND t.sale_year = g.sale_year
-   AND t.postcode_sector IS NOT DISTINCT FROM g.postcode_sector
-   AND t.county IS NOT DISTINCT FROM g.county
+stats AS (
+  SELECT k, y, count(*) AS n, avg(p) AS mean, quantile_disc(p, 0.5)::BIGINT AS med, min(p) AS low, max(p) AS high, sum(p)::BIGINT AS total
+  FROM sales GROUP BY k, y
 ),
-filled AS (
-  SELECT *,
-    last_value(avg_sale_price_gbp IGNORE NULLS) OVER w AS avg_sale_price_gbp_filled,
-    last_value(median_sale_price_gbp IGNORE NULLS) OVER w AS median_sale_price_gbp_filled
-  FROM joined
-  WINDOW w AS (PARTITION BY street, postcode_sector, county
-               ORDER BY sale_year NULLS FIRST, district NULLS FIRST, town_city NULLS FIRST,
-                        avg_sale_price_gbp NULLS FIRST, median_sale_price_gbp NULLS FIRST,
-                        transaction_count NULLS FIRST
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+spans AS (
+  SELECT k, any_value(place) AS place, unnest(list_filter((SELECT list(DISTINCT y) FROM sales), lambda x: x >= min(y))) AS y
+  FROM sales GROUP BY k
 )
-SELECT * FROM filled WHERE avg_sale_price_gbp_filled IS NOT NULL
+SELECT spans.y AS sale_year, place.street, place.county, place.district, place.town_city, place.postcode_sector, place.has_postcode,
+  coalesce(stats.n, 0) AS transaction_count, stats.mean AS avg_sale_price_gbp, stats.med AS median_sale_price_gbp,
+  stats.low AS min_sale_price_gbp, stats.high AS max_sale_price_gbp, stats.total AS total_sale_value_gbp,
+  priced.mean AS avg_sale_price_gbp_filled, priced.med AS median_sale_price_gbp_filled
+FROM spans
+ASOF JOIN (SELECT * FROM stats WHERE mean IS NOT NULL) AS priced ON priced.k = spans.k AND spans.y >= priced.y
+LEFT JOIN stats ON stats.k = spans.k AND stats.y = spans.y
 """
 
 
@@ -173,52 +117,26 @@ PRICE_TRENDS_SQL = _trends_sql(
     "sale_year",
 )
 
-PRICE_TRENDS_SECTOR_SQL = _trends_sql(
-    STREET_YEARLY_PRICES_SECTOR_SQL,
-    "street, postcode_sector, county",
-    "sale_year NULLS FIRST, district NULLS FIRST, town_city NULLS FIRST, avg_sale_price_gbp NULLS FIRST, "
-    "median_sale_price_gbp NULLS FIRST, transaction_count NULLS FIRST",
-)
-
 NEWBUILD_PREMIUM_SQL = f"""
-WITH enriched AS ({ENRICHED_SALES_SQL}),
-classified AS (
-  SELECT sale_year, sale_price_gbp, street, county, district, town_city, property_type, build_status,
-    CASE WHEN length(trim(postcode)) > 2
-         THEN substr(trim(postcode), 1, length(trim(postcode)) - 2) END AS postcode_sector,
-    coalesce(length(trim(postcode)) > 2, false) AS has_postcode
-  FROM enriched
-  WHERE street IS NOT NULL
-    AND (tenure = 'Leasehold'
-         OR (tenure = 'Freehold' AND property_type IS NOT NULL AND property_type <> 'Flat/Maisonette'))
-),
-by_status AS (
-  SELECT sale_year, street, county, district, town_city, postcode_sector, has_postcode, property_type,
-    build_status, count(*) AS n, avg(sale_price_gbp) AS mean_price,
-    CAST(quantile_disc(sale_price_gbp, 0.5) AS BIGINT) AS median_price
-  FROM classified
-  WHERE build_status IN ('New Build', 'Established')
+WITH sides AS (
+  SELECT sale_year, street, county, district, town_city,
+    left(nullif(trim(postcode), left(trim(postcode), 2)), -2) AS postcode_sector,
+    length(coalesce(trim(postcode), '')) > 2 AS has_postcode, property_type,
+    avg(sale_price_gbp) FILTER (is_new_build) AS new_build_avg_price_gbp,
+    avg(sale_price_gbp) FILTER (NOT is_new_build) AS established_avg_price_gbp,
+    (quantile_disc(sale_price_gbp, 0.5) FILTER (is_new_build))::BIGINT AS new_build_median_price_gbp,
+    (quantile_disc(sale_price_gbp, 0.5) FILTER (NOT is_new_build))::BIGINT AS established_median_price_gbp,
+    count(*) FILTER (is_new_build) AS new_build_count,
+    count(*) FILTER (NOT is_new_build) AS established_count
+  FROM ({ENRICHED_SALES_SQL})
+  WHERE street IS NOT NULL AND (is_leasehold OR (tenure = 'Freehold' AND property_type <> 'Flat/Maisonette'))
   GROUP BY ALL
-),
-pivoted AS (
-  SELECT sale_year, street, county, district, town_city, postcode_sector, has_postcode, property_type,
-    max(CASE WHEN build_status = 'New Build' THEN mean_price END) AS new_build_avg_price_gbp,
-    max(CASE WHEN build_status = 'Established' THEN mean_price END) AS established_avg_price_gbp,
-    max(CASE WHEN build_status = 'New Build' THEN median_price END) AS new_build_median_price_gbp,
-    max(CASE WHEN build_status = 'Established' THEN median_price END) AS established_median_price_gbp,
-    coalesce(max(CASE WHEN build_status = 'New Build' THEN n END), 0) AS new_build_count,
-    coalesce(max(CASE WHEN build_status = 'Established' THEN n END), 0) AS established_count
-  FROM by_status
-  GROUP BY sale_year, street, county, district, town_city, postcode_sector, has_postcode, property_type
+  HAVING count(sale_price_gbp) FILTER (is_new_build) > 0 AND count(sale_price_gbp) FILTER (NOT is_new_build) > 0
 )
-SELECT *,
-  round(new_build_avg_price_gbp - established_avg_price_gbp) + 0.0 AS avg_premium_gbp,
-  CASE WHEN established_avg_price_gbp = 0 THEN NULL
-       ELSE round((new_build_avg_price_gbp - established_avg_price_gbp) / established_avg_price_gbp
-                  * 100.0 * 100.0) / 100.0 + 0.0 END AS avg_premium_pct,
+SELECT *, round(new_build_avg_price_gbp - established_avg_price_gbp) + 0.0 AS avg_premium_gbp,
+  round((new_build_avg_price_gbp - established_avg_price_gbp) / nullif(established_avg_price_gbp, 0) * 100.0 * 100.0) / 100.0 + 0.0 AS avg_premium_pct,
   new_build_median_price_gbp - established_median_price_gbp AS median_premium_gbp
-FROM pivoted
-WHERE new_build_avg_price_gbp IS NOT NULL AND established_avg_price_gbp IS NOT NULL
+FROM sides
 """
 
 MISSING_POSTCODE_SQL = f"""
@@ -226,7 +144,7 @@ WITH enriched AS ({ENRICHED_SALES_SQL}),
 reasoned AS (
   SELECT *,
     CASE WHEN postcode IS NULL THEN 'null'
-         WHEN length(trim(postcode)) = 0 THEN 'empty_string'
+         WHEN NOT regexp_matches(postcode, '\\S') THEN 'empty_string'
          WHEN length(postcode) <= 2 THEN 'too_short' END AS missing_reason
   FROM enriched
   WHERE street IS NOT NULL AND county IS NOT NULL

@@ -281,11 +281,11 @@ def district_mix_adjusted_index(enriched: DataFrame) -> DataFrame:
     """Monthly mix-adjusted price index per district, against its first month (= 100).
 
     Sales are stratified into cells of property type and build status.  Each
-    month's level is the weighted mean of the cells' mean log prices, with
-    the district's share of sales per cell over all months as fixed weights
-    (re-normalised over the cells sold that month), so a month selling more
-    detached or new homes does not read as a price rise.  ``raw_index`` is
-    the plain geometric mean on the same base, for comparison.
+    month's level is the weighted mean, over the cells sold that month, of how
+    far a cell's mean log price lies from the cell's own mean over all months.
+    Prices that don't change give 100 in every month, whichever cells are sold.
+    The weights are the district's shares of sales per cell over all months.
+    ``raw_index`` is the plain geometric mean on the same base, for comparison.
 
     The work is one aggregate to district x month x cell rows (map-side
     partial) and one shuffle of those rows by district; the cell weights,
@@ -297,15 +297,17 @@ def district_mix_adjusted_index(enriched: DataFrame) -> DataFrame:
     cells = sales.groupBy(*month_keys, *MIX_CELL).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.ln(PRICE)).alias("_log_sum")
     )
-    weighted = cells.withColumn(
-        "_w",
-        F.sum("_n").over(Window.partitionBy("district", *MIX_CELL)) / F.sum("_n").over(Window.partitionBy("district")),
-    )
+    cell, district = Window.partitionBy("district", *MIX_CELL), Window.partitionBy("district")
+    weighted = cells.withColumns({
+        "_w": F.sum("_n").over(cell) / F.sum("_n").over(district),
+        "_change": F.col("_log_sum") / F.col("_n") - F.sum("_log_sum").over(cell) / F.sum("_n").over(cell),
+        "_level": F.sum("_log_sum").over(district) / F.sum("_n").over(district),
+    })
     monthly = weighted.groupBy(*month_keys).agg(
         F.sum("_n").alias("sales"),
         F.count(F.lit(1)).alias("cells"),
         (F.sum("_log_sum") / F.sum("_n")).alias("_raw"),
-        (F.sum(F.col("_w") * F.col("_log_sum") / F.col("_n")) / F.sum("_w")).alias("_adj"),
+        (F.first("_level") + F.sum(F.col("_w") * F.col("_change")) / F.sum("_w")).alias("_adj"),
     )
     w = Window.partitionBy("district").orderBy("sale_year", "sale_month")
     base = {c: F.first(c).over(w) for c in ["_raw", "_adj"]}

@@ -31,13 +31,13 @@ def model_frame(enriched: DataFrame) -> DataFrame:
 
 def hedonic_pipeline(reg: float = 0.01) -> Pipeline:
     cats = [*CATEGORICAL, "year_key"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["month_index"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="log_pred",
                           regParam=reg, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_hedonic(train: DataFrame, reg: float = 0.01):
@@ -67,7 +67,7 @@ def district_growth_forecast(enriched: DataFrame, min_years: int = 3) -> DataFra
 
     Fits log(mean price) = a + g * year per district, weighting each year by
     its sales, and forecasts growth exp(g) - 1 for the year after the last
-    observed one.  Districts with fewer than ``min_years`` years are left out.
+    observed one.  Districts with fewer than ``min_years`` years have a NULL forecast.
     """
     yearly = enriched.filter(F.col("district").isNotNull() & (F.col(PRICE) > 0)).groupBy("district", "sale_year").agg(
         F.count(F.lit(1)).alias("n"), F.avg(PRICE).alias("mean")
@@ -85,9 +85,11 @@ def district_growth_forecast(enriched: DataFrame, min_years: int = 3) -> DataFra
         F.max(F.when(F.col("_rank") == 1, F.col("mean"))).alias("last_avg_price_gbp"),
         F.max(F.when(F.col("_rank") == 2, F.col("mean"))).alias("_prev_mean"),
         F.max(F.when(F.col("_rank") == 2, F.col("sale_year"))).alias("_prev_year"),
-    ).filter(F.col("years_used") >= min_years)
+    )
     denom = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
-    slope = F.try_divide(F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy"), denom)
+    slope = F.when(
+        F.col("years_used") >= min_years, F.try_divide(F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy"), denom)
+    )
     growth = (F.exp(slope) - F.lit(1.0)) * F.lit(100.0)
     return fit.select(
         "district",

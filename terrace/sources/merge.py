@@ -1,17 +1,17 @@
 """Upserts into stored partitioned tables without rebuilding them.
 
-A stored table keeps, beside its own columns, the ``_seq`` of the change
-that last wrote each row (NULL for rows from the initial build), and a
-companion ``NAME__deletes`` table keeps the seq of each deletion.  A change
-applies only when its seq is greater than anything already applied for its
-id, so replaying a file, or receiving an older change after a newer one,
-changes nothing.
+A companion table ``NAME__applied`` logs the id and seq of every change whose
+merge has finished.  A change applies only when its seq is greater than any
+logged for its id, so replaying a file, or receiving an older change after a
+newer one, changes nothing.  The log is written last: a merge that was stopped
+anywhere before is simply done again, and finds both the old and the new copy
+of a sale that it had begun to move.
 
 A merge rewrites only the partitions it touches: those holding an affected
-id's old rows and those receiving its new rows.  The merged rows are first
-written to a staging table under the checkpoint folder (the final write
-replaces files the merge reads), then written with dynamic partition
-overwrite; touched partitions left without rows are replaced by empty ones.
+id's rows and those receiving its new rows.  The merged rows are first written
+to a staging table under the checkpoint folder (the final write replaces files
+the merge reads), then written with dynamic partition overwrite; touched
+partitions left without rows are replaced by empty ones.
 """
 
 from __future__ import annotations
@@ -29,9 +29,7 @@ from terrace.sources.warehouse import rebalance_for_write, stored_path
 
 ID = "transaction_id"
 SEQ = "_seq"
-# Touched partitions are listed on the driver to clear emptied ones; the
-# partition schemes used here (months, years, id buckets) stay far below this.
-MAX_TOUCHED_PARTITIONS = 100_000
+APPLIED = T.StructType([T.StructField(ID, T.StringType()), T.StructField(SEQ, T.LongType())])
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -50,9 +48,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
-def _partition_dir(path: str, cols: list[str], values: tuple) -> str:
-    parts = "/".join(f"{c}={v}" for c, v in zip(cols, values))
-    return f"{path}/{parts}"
+def _partition_dir(spark: SparkSession, path: str, cols: list[str], values: tuple) -> str:
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "/".join([path, *(f"{c}={escape(str(v))}" for c, v in zip(cols, values))])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -95,21 +93,26 @@ def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
-def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str], values) -> None:
-    data_schema = T.StructType([f for f in schema.fields if f.name not in partition_cols])
-    empty = spark.createDataFrame([], data_schema)
-    for v in values:
-        empty.write.mode("overwrite").parquet(_partition_dir(path, partition_cols, v))
+def clear_partitions(path: str, schema: T.StructType, emptied: DataFrame) -> None:
+    """Replace the partitions listed in ``emptied`` (few: those a change took the last row from) by empty ones."""
+    spark, cols = emptied.sparkSession, emptied.columns
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in cols]))
+    for values in emptied.toLocalIterator():
+        empty.write.mode("overwrite").parquet(_partition_dir(spark, path, cols, tuple(values)))
+
+
+def is_stored(spark: SparkSession, name: str, warehouse: str | None = None) -> bool:
+    """True once ``create_stored`` has finished: its log of changes is written last."""
+    return path_exists(spark, f"{stored_path(spark, name, warehouse)}__applied/_SUCCESS")
 
 
 def create_stored(rows: DataFrame, name: str, partition_cols: list[str], warehouse: str | None = None) -> DataFrame:
-    """(Re)build the stored table from ``rows`` with every ``_seq`` NULL and no recorded deletions."""
+    """(Re)build the stored table from ``rows`` with every ``_seq`` NULL and no change applied."""
     spark = rows.sparkSession
     path = stored_path(spark, name, warehouse)
     out = rows.withColumn(SEQ, F.lit(None).cast("long"))
     rebalance_for_write(out, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    tombs = spark.createDataFrame([], T.StructType([T.StructField(ID, T.StringType()), T.StructField(SEQ, T.LongType())]))
-    tombs.write.mode("overwrite").parquet(stored_path(spark, f"{name}__deletes", warehouse))
+    spark.createDataFrame([], APPLIED).write.mode("overwrite").parquet(f"{path}__applied")
     return read_stored_rows(spark, name, out.schema, warehouse)
 
 
@@ -123,69 +126,48 @@ def upsert_changes(
     latest: DataFrame,
     shape: Callable[[DataFrame], DataFrame],
     partition_cols: list[str],
+    refresh: Callable[[DataFrame], None] | None = None,
     warehouse: str | None = None,
-) -> list[tuple]:
+) -> bool:
     """Apply the latest change per id (``seq`` plus raw columns) to stored table ``name``.
 
     ``shape`` turns raw change rows into stored rows (without ``_seq``), its
-    output including ``partition_cols``.  Returns the touched partition
-    values.
+    output including ``partition_cols``.  ``refresh`` gets the touched
+    partitions, to bring tables derived from them up to date before the
+    changes count as applied.  Returns whether any change applied.
     """
     staging = Staging(spark)
     try:
-        return _upsert(spark, name, latest, shape, partition_cols, warehouse, staging)
+        return _upsert(spark, name, latest, shape, partition_cols, refresh, warehouse, staging)
     finally:
         staging.remove()
 
 
-def _upsert(spark, name, latest, shape, partition_cols, warehouse, staging: Staging) -> list[tuple]:
+def _upsert(spark, name, latest, shape, partition_cols, refresh, warehouse, staging: Staging) -> bool:
     path = stored_path(spark, name, warehouse)
-    tomb_path = stored_path(spark, f"{name}__deletes", warehouse)
     stored = spark.read.parquet(path)
     schema = stored.schema
-    tombs = spark.read.parquet(tomb_path)
-
-    prior = (
-        stored.select(ID, SEQ)
-        .unionByName(tombs.select(ID, SEQ))
-        .join(latest.select(ID), ID, "left_semi")
-        .groupBy(ID)
-        .agg(F.max(F.coalesce(F.col(SEQ), F.lit(-1).cast("long"))).alias("_prior"))
-    )
+    applied = spark.read.schema(APPLIED).parquet(f"{path}__applied").groupBy(ID).agg(F.max(SEQ).alias("_prior"))
     # The changes that still apply, pinned before any stored file is replaced.
     effective = staging.materialize(
-        latest.join(prior, ID, "left")
-        .filter(F.col("_prior").isNull() | (F.col("seq") > F.col("_prior")))
-        .drop("_prior"),
+        latest.join(applied, ID, "left").filter(F.col("_prior").isNull() | (F.col("seq") > F.col("_prior"))).drop("_prior"),
         "effective",
     )
+    if effective.isEmpty():
+        return False
 
     new_rows = shape(effective.filter(F.col("record_status") != F.lit("D")))
     new_rows = new_rows.join(effective.select(ID, F.col("seq").alias(SEQ)), ID)
     new_rows = new_rows.select(*schema.fieldNames())
 
     old_parts = stored.join(effective.select(ID), ID, "left_semi").select(*partition_cols)
-    touched_df = old_parts.unionByName(new_rows.select(*partition_cols)).distinct()
-    touched = [tuple(r) for r in touched_df.limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise RuntimeError(f"a merge into {name} touches more than {MAX_TOUCHED_PARTITIONS} partitions")
-
-    if touched:
-        if len(partition_cols) == 1:
-            in_touched = F.col(partition_cols[0]).isin([t[0] for t in touched])
-        else:
-            in_touched = F.struct(*partition_cols).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-        # A filter on partition columns only: the scan reads just the touched partitions.
-        affected = stored.filter(in_touched)
-        merged = staging.materialize(
-            affected.join(effective.select(ID), ID, "left_anti").unionByName(new_rows), "merged"
-        )
-        present = {tuple(r) for r in merged.select(*partition_cols).distinct().collect()}
-        write_partitions(merged, path, partition_cols)
-        emptied = [t for t in touched if t not in present]
-        clear_partitions(spark, path, schema, partition_cols, emptied)
-
-    # Deletions are appended; readers take the greatest seq per id.
-    deletes = effective.filter(F.col("record_status") == F.lit("D")).select(ID, F.col("seq").alias(SEQ))
-    deletes.write.mode("append").parquet(tomb_path)
-    return touched
+    touched = staging.materialize(old_parts.unionByName(new_rows.select(*partition_cols)).distinct(), "touched")
+    # A join on the partition columns: the scan is pruned to the touched partitions at run time.
+    affected = stored.join(touched, partition_cols, "left_semi").select(*schema.fieldNames())
+    merged = staging.materialize(affected.join(effective.select(ID), ID, "left_anti").select(*schema.fieldNames()).unionByName(new_rows), "merged")
+    write_partitions(merged, path, partition_cols)
+    clear_partitions(path, schema, touched.join(merged, partition_cols, "left_anti"))
+    if refresh:
+        refresh(touched)
+    effective.select(ID, F.col("seq").alias(SEQ)).write.mode("append").parquet(f"{path}__applied")
+    return True

@@ -4,47 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.schema import RAW_SCHEMA, TABLE_SCHEMAS
+from terrace.schema import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields far fewer tasks than the cluster has cores.
-
-    A single large file or row group is read by one task, and every stage
-    up to the first shuffle would run on one core.  A round-robin
-    repartition (skew-free whatever the keys) hands the rows to all cores.
-    Scans that already have enough splits, as large inputs always do, are
-    left untouched, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread_thin_scan(reader.parquet(table_path(data_dir, name)))
-
-
-def scan_price_paid(spark: SparkSession, source: str) -> DataFrame:
-    """Read the 16-column published sale records.
-
-    ``source`` is a catalog table name or a Parquet path; either way the
-    declared raw schema is applied, so nothing is inferred.
-    """
-    if "/" in source or source.endswith(".parquet"):
-        return spark.read.schema(RAW_SCHEMA).parquet(source)
-    return spark.table(source).select(*[f.name for f in RAW_SCHEMA.fields])
-
-
-def price_paid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_paid")
+    return reader.parquet(table_path(data_dir, name))

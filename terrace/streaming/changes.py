@@ -4,12 +4,12 @@ Each stream keeps its progress in a checkpoint under the cluster's
 ``spark.checkpoint.dir`` and writes its results so that a restart neither
 loses nor repeats work:
 
-- the deduplicated change table uses the file sink, whose commit log makes
-  every micro-batch land exactly once;
-- batch-wise loads write each micro-batch into its own ``batch_id=N``
-  folder with overwrite, so a replayed batch replaces its own output;
-- the current sales table is upserted with seq-guarded merges, so replays
-  and out-of-order changes are no-ops.
+- every micro-batch stores its new changes in its own ``batch_id=N`` folder
+  with overwrite, so a replayed batch replaces its own output; a change is new
+  if no other batch has stored its seq, however late its file arrives;
+- change counts are recomputed for whole days from those stored changes;
+- the current sales table is upserted with merges that log what they have
+  applied, so replays and out-of-order changes are no-ops.
 
 A stream's folders are named after the stream, its source path and its
 output warehouse, so the same stream resumes where it stopped and a
@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrace.operators.changes import latest_changes, with_id_bucket
 from terrace.schema import FEED_LINE_SCHEMA, RAW_COLUMNS, UPDATE_SCHEMA
-from terrace.session import ensure_checkpoint_dir, warehouse_dir
+from terrace.session import warehouse_dir
 from terrace.sources import feed, merge
 from terrace.sources.merge import checkpoint_root
 
@@ -59,66 +60,59 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def with_event_time(updates: DataFrame, delay: str) -> DataFrame:
-    """Publication time as the event time, with a watermark of ``delay``."""
-    return updates.withColumn("_event", F.col("published").cast("timestamp")).withWatermark("_event", delay)
+def _month() -> Column:
+    """Publication month as YYYYMM, 0 without a publication time."""
+    return F.coalesce(F.year("published") * 100 + F.month("published"), F.lit(0))
 
 
-def dedupe_updates_stream(spark: SparkSession, source: str, delay: str = "35 days",
-                          files_per_batch: int | None = None) -> DataFrame:
-    """Drop replayed deliveries from a stream of change records; returns the stored deduplicated table.
+def stored_changes(spark: SparkSession, out: str, batch: DataFrame) -> DataFrame:
+    """Changes stored under ``out`` in the publication months that ``batch`` spans."""
+    schema = T.StructType([*UPDATE_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("month", T.IntegerType())])
+    span = batch.agg(F.min(_month()).alias("first"), F.max(_month()).alias("last")).first()
+    if span["first"] is None or not merge.path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).where(F.col("month").between(span["first"], span["last"]))
 
-    Copies share their seq and their publication time, so deduplication on
-    seq within the watermark keeps state only for recent publications.
+
+def store_new_changes(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Store each change of the batch whose seq no other batch has stored.
+
+    Copies share their publication time, so only its months are looked up.
     """
+    others = stored_changes(batch.sparkSession, out, batch).where(F.col("batch_id") != batch_id)
+    new = batch.dropDuplicates(["seq"]).join(others.select("seq"), "seq", "left_anti").withColumn("month", _month())
+    new.write.mode("overwrite").partitionBy("month").parquet(f"{out}/batch_id={batch_id}")
+
+
+def dedupe_updates_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Drop replayed deliveries from a stream of change records; returns the stored deduplicated table."""
     checkpoint, out = stream_folders(spark, "update_dedup", source)
-    stream = with_event_time(read_updates_stream(spark, source, files_per_batch), delay)
-    deduped = stream.dropDuplicatesWithinWatermark(["seq"]).select(
-        "seq", F.col("_event").alias("published"), *RAW_COLUMNS
-    )
-    _run(deduped.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out).select(*UPDATE_COLUMNS)
-
-
-def _merge_keyed(batch: DataFrame, out: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` inside the stored table ``out``."""
-    spark = batch.sparkSession
-    staging = merge.Staging(spark)
-    try:
-        if merge.path_exists(spark, out):
-            old = spark.read.parquet(out)
-            keep = old.join(batch.select(*keys), [old[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-            merged = staging.materialize(keep.unionByName(batch), "merged")
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(out)
-    finally:
-        staging.remove()
-
-
-def change_volume_stream(spark: SparkSession, source: str, delay: str = "35 days",
-                         files_per_batch: int | None = None) -> DataFrame:
+    stream = read_updates_stream(spark, source, files_per_batch)
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: store_new_changes(batch, batch_id, out)), checkpoint)
+    return spark.read.schema(UPDATE_SCHEMA).parquet(out).select(*UPDATE_COLUMNS)
+
+
+def change_volume_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Running count of distinct changes per publication day, county and status.
 
-    Replays are dropped on seq within the watermark; counts are kept per
-    one-day window of publication time and emitted in update mode, and each
-    micro-batch replaces its updated keys in the stored result table.
+    Each micro-batch stores its new changes, then counts the days it touches
+    anew and replaces only those days in the stored result.
     """
-    ensure_checkpoint_dir(spark)
     checkpoint, out = stream_folders(spark, "change_volume", source)
-    stream = with_event_time(read_updates_stream(spark, source, files_per_batch), delay)
-    counts = (
-        stream.dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.window("_event", "1 day"), "county", "record_status")
-        .agg(F.count(F.lit(1)).alias("changes"))
-        .select(F.to_date(F.col("window.start")).alias("pub_date"), "county", "record_status", "changes")
-    )
+    day = F.to_date("published")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_keyed(batch, out, ["pub_date", "county", "record_status"])
+    def count_days(batch: DataFrame, batch_id: int) -> None:
+        store_new_changes(batch, batch_id, f"{out}/changes")
+        days = batch.select(day.alias("day")).distinct()
+        known = stored_changes(spark, f"{out}/changes", batch).withColumn("pub_date", day)
+        known = known.join(days, F.col("pub_date").eqNullSafe(F.col("day")), "left_semi")
+        counts = known.groupBy("pub_date", "county", "record_status").agg(F.count(F.lit(1)).alias("changes"))
+        merge.write_partitions(counts, f"{out}/counts", ["pub_date"])
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(out)
+    stream = read_updates_stream(spark, source, files_per_batch)
+    _run(stream.writeStream.foreachBatch(count_days), checkpoint)
+    schema = "pub_date date, county string, record_status string, changes bigint"
+    return spark.read.schema(schema).parquet(f"{out}/counts").select("pub_date", "county", "record_status", "changes")
 
 
 def apply_changes_stream(spark: SparkSession, source: str, snapshot: DataFrame, buckets: int = 64,
@@ -132,7 +126,7 @@ def apply_changes_stream(spark: SparkSession, source: str, snapshot: DataFrame,
     """
     checkpoint, out = stream_folders(spark, "apply_changes", source)
     name = out.removeprefix(warehouse_dir(spark) + "/")
-    if not merge.path_exists(spark, out):
+    if not merge.is_stored(spark, name):
         merge.create_stored(with_id_bucket(snapshot, buckets), name, ["id_bucket"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -144,20 +138,14 @@ def apply_changes_stream(spark: SparkSession, source: str, snapshot: DataFrame,
 
 
 def feed_stream_ingest(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Load feed lines continuously with the batch load's validation and quarantine.
+    """Load feed lines continuously into the tables of the batch load, with its validation.
 
-    Every micro-batch writes its good rows and its quarantined lines into
-    its own ``batch_id=N`` folder with overwrite, so a replayed batch
-    replaces exactly its own output.  Returns the loaded rows.
+    A micro-batch replaces its own lines in the partitions of their files and
+    leaves the files' other lines in place, so batches can cut a file anywhere
+    and be replayed.  Returns the loaded rows of the source's lines.
     """
-    checkpoint, out = stream_folders(spark, "feed_ingest", source)
+    checkpoint, _ = stream_folders(spark, "feed_ingest", source)
     lines = read_parquet_stream(spark, FEED_LINE_SCHEMA, source, files_per_batch)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_feed_lines(batch)
-        feed.good_records(parsed).write.mode("overwrite").parquet(f"{out}/loaded/batch_id={batch_id}")
-        feed.quarantined(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-
-    _run(lines.writeStream.foreachBatch(load), checkpoint)
-    loaded = spark.read.parquet(f"{out}/loaded")
-    return loaded.select("line_id", "file_name", "line_no", *RAW_COLUMNS)
+    _run(lines.writeStream.foreachBatch(lambda batch, batch_id: feed.store_lines(batch, whole_files=False)), checkpoint)
+    own = spark.read.schema(FEED_LINE_SCHEMA).parquet(source).select("file_name", "line_id")
+    return feed.loaded_lines(spark).join(own, ["file_name", "line_id"], "left_semi").select("line_id", "file_name", "line_no", *RAW_COLUMNS)

@@ -133,3 +133,20 @@ def test_hand_built_lines(spark):
     assert rows[8].paon == 'THE "OLD", FORGE'
     assert rows[9].postcode == ""
     assert rows[1].transaction_id == "{A}" and rows[1].price == 100
+
+
+def test_corrected_file_replaces_its_rows_and_quarantine(spark):
+    # Made-up feed lines: the first version of the file has a bad line and a price beyond 64 bits.
+    ok = '"{Z}","100","2020-02-29 00:00","AB1 2CD","T","N","F","1","","HIGH ST","","T","D","C","A","A"'
+    first = [(901, "fix.csv", 1, ok), (902, "fix.csv", 2, ok.replace('"100"', '"x"')), (903, "fix.csv", 3, ok.replace('"100"', '"' + "9" * 20 + '"'))]
+    feed.store_lines(spark.createDataFrame(first, FEED_LINE_SCHEMA))
+
+    def stored():
+        rows = feed.loaded_lines(spark).where("file_name = 'fix.csv'").collect()
+        bad = spark.read.parquet(feed.stored_path(spark, feed.QUARANTINE)).where("file_name = 'fix.csv'").count()
+        return sorted((r.line_id, r.price) for r in rows if r.price) + [r.line_id for r in rows if not r.price], bad
+
+    assert stored() == ([(901, 100), 903], 1)
+    feed.store_lines(spark.createDataFrame([(901, "fix.csv", 1, ok), (902, "fix.csv", 2, ok)], FEED_LINE_SCHEMA))
+    assert stored() == ([(901, 100), (902, 100)], 0)
+    assert jobs.stage_loaded_sales(spark).where("transaction_id = '{Z}'").count() == 2

@@ -15,9 +15,7 @@ CASES = [
     (jobs.build_transactions, sql.TRANSACTIONS_SQL),
     (jobs.load_raw_sales, sql.RAW_SALES_SQL),
     (jobs.street_yearly_prices, sql.STREET_YEARLY_PRICES_SQL),
-    (jobs.street_yearly_prices_sector, sql.STREET_YEARLY_PRICES_SECTOR_SQL),
     (jobs.price_trends, sql.PRICE_TRENDS_SQL),
-    (jobs.price_trends_sector, sql.PRICE_TRENDS_SECTOR_SQL),
     (jobs.newbuild_premium, sql.NEWBUILD_PREMIUM_SQL),
     (jobs.missing_postcode_report, sql.MISSING_POSTCODE_SQL),
     (jobs.search_streets, sql.SEARCH_STREETS_SQL),

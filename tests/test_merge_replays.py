@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
 from terrace.operators import changes as CH
 from terrace.plans.activity import with_sale_month
 from terrace.schema import RAW_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
 from terrace.sources import merge
-from terrace.sources.tables import read_table
 
 from helpers import normalise
 
@@ -49,13 +48,14 @@ def test_moves_deletes_replays_and_late_older_changes(spark):
         {"seq": 11, "transaction_id": "b", "record_status": "D"},
         {"seq": 12, "transaction_id": "n", "price": 7, "record_status": "A"},
     ])
-    touched = merge.upsert_changes(spark, "replay_sales", CH.latest_changes(changes), with_sale_month, parts)
-    assert set(touched) == {(2020, 1), (2020, 2), (2020, 3)}
+    touched = []
+    assert merge.upsert_changes(spark, "replay_sales", CH.latest_changes(changes), with_sale_month, parts, lambda t: touched.extend(t.collect()))
+    assert {tuple(r) for r in touched} == {(2020, 1), (2020, 2), (2020, 3)}
     after = _stored(spark, "replay_sales", parts)
     months = {(r[0], r[-2], r[-1]) for r in after}
     assert months == {("a", 2020, 3), ("c", 2020, 1), ("n", 2020, 1)}
 
-    assert merge.upsert_changes(spark, "replay_sales", CH.latest_changes(changes), with_sale_month, parts) == []
+    assert not merge.upsert_changes(spark, "replay_sales", CH.latest_changes(changes), with_sale_month, parts)
     assert _stored(spark, "replay_sales", parts) == after
 
     older = _changes(spark, [
@@ -72,10 +72,27 @@ def test_incremental_activity_equals_full_rebuild_and_replay_is_a_no_op(spark, t
     incremental = normalise(jobs.market_activity_incremental(spark, tiny_dir).collect())
     full = normalise(jobs.market_activity(spark, tiny_dir).collect())
     assert incremental == full
-    updates = read_table(spark, tiny_dir, "price_paid_updates")
-    again = merge.upsert_changes(spark, "activity_sales", CH.latest_changes(updates), with_sale_month,
-                                 ["sale_year", "sale_month"])
-    assert again == []
-    assert normalise(spark.read.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/market_activity_incremental")
-                     .select("sale_year", "sale_month", "county", "district", "transaction_count",
-                             "total_value_gbp", "avg_price_gbp").collect()) == full
+    assert normalise(jobs.market_activity_incremental(spark, tiny_dir).collect()) == full
+
+
+@pytest.mark.parametrize("stop", ["write_partitions", "clear_partitions", "refresh"])
+def test_a_stopped_merge_is_done_again(spark, monkeypatch, stop):
+    # Made-up sales: "a" moves to another month and "b" goes; the first attempt stops at one of its steps.
+    parts, name = ["sale_year", "sale_month"], f"stopped_{stop}"
+    merge.create_stored(with_sale_month(_raw(spark, [{"transaction_id": "a"}, {"transaction_id": "b", "transfer_date": "2020-02-05 00:00"}])), name, parts)
+    changes = CH.latest_changes(_changes(spark, [
+        {"seq": 1, "transaction_id": "a", "transfer_date": "2020-03-01 00:00", "record_status": "C"},
+        {"seq": 2, "transaction_id": "b", "record_status": "D"},
+    ]))
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        if stop != "refresh":
+            m.setattr(merge, stop, fail)
+        with pytest.raises(RuntimeError):
+            merge.upsert_changes(spark, name, changes, with_sale_month, parts, fail)
+    assert merge.upsert_changes(spark, name, changes, with_sale_month, parts)
+    assert [(r[0], r[-2], r[-1]) for r in _stored(spark, name, parts)] == [("a", 2020, 3)]
+    assert not merge.upsert_changes(spark, name, changes, with_sale_month, parts, fail)

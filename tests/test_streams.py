@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrace.jobs import changes as batch_jobs
 from terrace.jobs import feed as feed_jobs
@@ -64,3 +65,18 @@ def test_out_of_order_batches_give_the_batch_result(spark, odd_dir, scratch):
     got = S.apply_changes_stream(spark, merged_dir, batch_jobs.snapshot(spark, odd_dir), files_per_batch=1)
     expected = batch_jobs.merged_sales(spark, odd_dir)
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_late_files_lose_no_change(spark, odd_dir, scratch):
+    # One publication month per file, the newest first, one file per micro-batch.
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(f"{odd_dir}/price_paid_updates.parquet")
+    months = sorted({(r[0].year, r[0].month) for r in updates.select("published").distinct().collect()}, reverse=True)[:5]
+    folder, taken = f"{scratch}/late-updates", None
+    for year, month in months:
+        rows = updates.where((F.year("published") == year) & (F.month("published") == month))
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        taken = rows if taken is None else taken.union(rows)
+    deduped = S.dedupe_updates_stream(spark, folder, files_per_batch=1)
+    assert normalise(deduped.collect()) == normalise(taken.distinct().select(*deduped.columns).collect())
+    counts = taken.groupBy(F.to_date("published"), "county", "record_status").agg(F.countDistinct("seq"))
+    assert normalise(S.change_volume_stream(spark, folder, files_per_batch=1).collect()) == normalise(counts.collect())
