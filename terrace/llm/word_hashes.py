@@ -63,7 +63,7 @@ _UP = _DOWN = np.zeros(0, np.uint64)
 _UP, _DOWN = powers(BLOCK)
 
 
-def text_chunks(texts: pa.Array, size: int = 1 << 22):
+def text_chunks(texts: pa.Array, size: int = 1 << 20):
     """Slices of a text column of about ``size`` bytes, so that memory doesn't grow with a batch."""
     at = text_bytes(texts)[1]
     done = 0
