@@ -7,14 +7,17 @@ k-mers agree in content and order.  Documents that share one are candidates;
 an alignment in a band that widens with the number of edits decides.
 
 Equal word sequences are one node from the start.  In each bucket all nodes are
-first compared with the bucket's smallest; what this connects is one class, and
-only nodes whose classes still differ are compared with each other.  A large
-group of copies therefore costs one comparison for each member, not for each pair.
+compared with its lead, the node that shares the most sketches overall, such as
+the original of many edited copies, and the lead with the next one of another
+class.  What aligns becomes one class, and the rounds go on until none brings a
+new link.  A large group of copies therefore costs a few comparisons for each
+member, not one for each pair.  In small buckets all pairs that are left follow.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from terrace.llm.word_hashes import BASE, hash_words, powers, text_chunks, windo
 SHINGLE = 5
 SKETCHES = 24
 PICKS = 4
+#: Nodes in a bucket that are compared each with each at the end.
+SMALL_BUCKET = 32
 _LOW = np.uint64((1 << 32) - 1)
 _NONE = np.uint64((1 << 64) - 1)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -152,9 +157,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 def _aligned(least: float) -> Column:
     @arrow_udf("double")
     def align(one: pa.Array, other: pa.Array) -> pa.Array:
-        a, b = hash_words(one), hash_words(other)
-        return pa.array([aligned_similarity(a.hashes[i:j], b.hashes[k:m], least)
-                         for i, j, k, m in zip(a.first[:-1], a.first[1:], b.first[:-1], b.first[1:])], pa.float64())
+        found, done = [], 0
+        for chunk in text_chunks(one):
+            a, b = hash_words(chunk), hash_words(other.slice(done, len(chunk)))
+            done += len(chunk)
+            found += [aligned_similarity(a.hashes[i:j], b.hashes[k:m], least)
+                      for i, j, k, m in zip(a.first[:-1], a.first[1:], b.first[:-1], b.first[1:])]
+        return pa.array(found, pa.float64())
 
     return align("text_a", "text_b")
 
@@ -173,23 +182,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     known = rows.where("not unknown")
     # One row stands for all rows of its node.
     nodes = known.where(F.size("sketches") > 0).groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches"))
-    buckets = nodes.select("node", "n_words", F.explode("sketches").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    buckets = stage(buckets.join(shared.drop("n"), "bucket"), "buckets")
-    sizes = buckets.select(F.col("node").alias("lead"), F.col("n_words").alias("lead_words")).distinct()
-    fits = F.least("n_words", "lead_words") + SHINGLE >= least * F.greatest("n_words", "lead_words")
-    starred = buckets.where("node <> lead").select("node", "lead", "n_words").distinct().join(sizes, "lead").where(fits)
     texts = docs.select(row_key(docs).alias("row_key"), "text")
-    links = verified(starred.select(F.col("lead").alias("a"), F.col("node").alias("b")), nodes, texts, least)
+    links = similar_nodes(nodes, lambda pairs: verified(pairs, nodes, texts, least), least)
     classes = connected_classes(links)
-    # Links between nodes that their buckets' leads have not brought together.
-    named = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    mixed = named.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("bucket")
-    open_rows = stage(named.where("node <> lead").join(mixed, "bucket").select("bucket", "node", "class", "n_words"), "open-buckets")
-    other = open_rows.select("bucket", F.col("node").alias("other"), F.col("class").alias("other_class"), F.col("n_words").alias("lead_words"))
-    rest = open_rows.join(other, "bucket").where((F.col("class") != F.col("other_class")) & (F.col("node") < F.col("other")) & fits)
-    more = verified(rest.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), nodes, texts, least)
-    classes = connected_classes(links.unionByName(more))
     out = rows.join(classes, "node", "left").withColumn(
         "class", F.when(F.col("unknown"), F.col("row_key").cast("string").cast("binary")).otherwise(F.coalesce("class", "node")))
     lead = out.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("lead"))
@@ -197,9 +192,41 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "doc_id", "row_key", F.col("lead.doc_id").alias("class_id"), (F.col("row_key") == F.col("lead.row_key")).alias("first"), "n_words")
 
 
+def similar_nodes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """Verified links ``a``, ``b`` that connect all nodes found similar through shared sketches."""
+    buckets = nodes.select("node", "n_words", F.explode("sketches").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stage(buckets.join(sizes, "bucket"), "buckets")
+    weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
+    buckets = stage(buckets.join(weights, "node"), "weighted-buckets")
+    named = buckets.withColumn("class", F.col("node"))
+    links = tried = None
+
+    def new_pairs(rows: DataFrame) -> DataFrame:
+        """Pairs of ``node`` and ``lead`` of similar length that no round has compared."""
+        fits = F.least("n_words", "lead.n_words") + SHINGLE >= least * F.greatest("n_words", "lead.n_words")
+        pairs = rows.where(fits).select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+        return stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+
+    best = F.max(F.struct("weight", "node", "class", "n_words"))
+    while True:
+        lead = named.groupBy("bucket").agg(best.alias("one"), (F.min("class") != F.max("class")).alias("mixed")).where("mixed")
+        rows = stage(named.join(lead.drop("mixed"), "bucket"), "mixed-buckets")
+        next_lead = rows.where(F.col("class") != F.col("one.class")).groupBy("bucket").agg(best.alias("two"))
+        pairs = new_pairs(rows.join(next_lead, "bucket").withColumn("lead", F.when(F.col("class") != F.col("one.class"), F.col("one")).otherwise(F.col("two"))))
+        found = verify(pairs)
+        dry = links is not None and found.isEmpty()
+        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
+        if dry:
+            break
+        named = buckets.join(connected_classes(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    small = rows.where(F.col("n") <= SMALL_BUCKET).drop("one")
+    other = small.select("bucket", F.struct("node", "class", "n_words").alias("lead"))
+    return links.union(verify(new_pairs(small.join(other, "bucket").where((F.col("class") != F.col("lead.class")) & (F.col("node") < F.col("lead.node"))))))
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those pairs of nodes whose texts align well enough."""
-    pairs = stage(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     keys = bounded(nodes.select("node", "row_key").join(wanted, "node"), "wanted")
     found = stage(texts.join(keys, "row_key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
