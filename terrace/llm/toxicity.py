@@ -24,6 +24,8 @@ from terrace.llm.word_hashes import hash_words
 
 #: Bytes of a word's beginning that make a term; None is the whole word.
 CUTS = (None, 5, 7, 9)
+#: A term's share of the words, in percent, counts up to here, so that very short texts aren't all share.
+MOST_SHARE = 5
 _FILTER_BITS = 20
 
 
@@ -75,7 +77,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         text, term, count, sizes = self.terms.found(texts)
-        value = self.by_share[term] * (100.0 * count / np.maximum(sizes[text], 1)) + self.by_presence[term]
+        share = np.minimum(100.0 * count / np.maximum(sizes[text], 1), MOST_SHARE)
+        value = self.by_share[term] * share + self.by_presence[term]
         return 1 / (1 + np.exp(-np.clip(self.bias + np.bincount(text, value, len(texts)), -30, 30)))
 
 
@@ -180,7 +183,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, ter
     if not len(known.hashes) or not marks.any():
         return ToxicityModel(known, np.zeros(len(known.hashes)), np.zeros(len(known.hashes)), -5.0)
     target = label_model(voters(share, marks, lexicons), marks)
-    weights, bias = fit_linear(np.hstack([np.minimum(share, 5), share > 0]).astype(np.float32), target)
+    weights, bias = fit_linear(np.hstack([np.minimum(share, MOST_SHARE), share > 0]).astype(np.float32), target)
     return ToxicityModel(known, weights[:len(known.hashes)], weights[len(known.hashes):], bias)
 
 
