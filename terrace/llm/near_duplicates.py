@@ -8,10 +8,12 @@ an alignment in a band that widens with the number of edits decides.
 
 Equal word sequences are one node from the start.  In each bucket all nodes are
 compared with its lead, the node that shares the most sketches overall, such as
-the original of many edited copies, and the lead with the next one of another
-class.  What aligns becomes one class, and the rounds go on until none brings a
-new link.  A large group of copies therefore costs a few comparisons for each
-member, not one for each pair.  In small buckets all pairs that are left follow.
+the original of many edited copies.  What aligns becomes one class, so a large
+group of copies costs a few comparisons for each member, not one for each pair.
+Buckets that still hold several classes follow.  Large ones are split by a
+second shared sketch, which similar texts nearly always have.  Nodes of
+different classes are then compared each with each in small sets, and with the
+leads of two classes in sets that stay large.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ from terrace.llm.word_hashes import BASE, hash_words, powers, text_chunks, windo
 SHINGLE = 5
 SKETCHES = 24
 PICKS = 4
-#: Nodes in a bucket that are compared each with each at the end.
+#: Nodes in a bucket that are compared each with each.
 SMALL_BUCKET = 32
+#: Second sketches by which each row of a larger bucket is split.
+FINER = 4
 _LOW = np.uint64((1 << 32) - 1)
 _NONE = np.uint64((1 << 64) - 1)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -193,36 +197,42 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def similar_nodes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
-    """Verified links ``a``, ``b`` that connect all nodes found similar through shared sketches."""
+    """Links ``a``, ``b`` that connect all nodes found similar through shared sketches."""
     buckets = nodes.select("node", "n_words", F.explode("sketches").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(buckets.join(sizes, "bucket"), "buckets")
     weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
     buckets = stage(buckets.join(weights, "node"), "weighted-buckets")
-    named = buckets.withColumn("class", F.col("node"))
-    links = tried = None
+    best = F.max(F.struct("weight", "node", "n_words"))
 
-    def new_pairs(rows: DataFrame) -> DataFrame:
-        """Pairs of ``node`` and ``lead`` of similar length that no round has compared."""
+    def similar_length(rows: DataFrame) -> DataFrame:
+        """Pairs of ``node`` and ``lead`` whose lengths allow the similarity."""
         fits = F.least("n_words", "lead.n_words") + SHINGLE >= least * F.greatest("n_words", "lead.n_words")
-        pairs = rows.where(fits).select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
-        return stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-
+        return rows.where(fits & (F.col("node") != F.col("lead.node"))).select(
+            F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
+
+    tried = stage(similar_length(buckets.join(buckets.groupBy("bucket").agg(best.alias("lead")), "bucket")).distinct(), "candidates")
+    classes = stage(connected_classes(verify(tried)), "first-classes")
+
+    named = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = named.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").drop("mixed")
+    mixed = stage(named.join(mixed, "bucket"), "mixed-buckets")
+    columns = ["bucket", "node", "class", "n_words", "weight"]
+    own = F.array_position("sketches", F.col("bucket")).cast("int") - 1
+    finer = F.array(*[F.xxhash64("bucket", F.get("sketches", (own + k) % SKETCHES)) for k in range(1, FINER + 1)])
+    split = mixed.where(F.col("n") > SMALL_BUCKET).join(nodes.select("node", "sketches"), "node").withColumn("bucket", F.explode(finer))
+    sets = mixed.select(columns).union(split.select(columns))
     best = F.max(F.struct("weight", "node", "class", "n_words"))
-    while True:
-        lead = named.groupBy("bucket").agg(best.alias("one"), (F.min("class") != F.max("class")).alias("mixed")).where("mixed")
-        rows = stage(named.join(lead.drop("mixed"), "bucket"), "mixed-buckets")
-        next_lead = rows.where(F.col("class") != F.col("one.class")).groupBy("bucket").agg(best.alias("two"))
-        pairs = new_pairs(rows.join(next_lead, "bucket").withColumn("lead", F.when(F.col("class") != F.col("one.class"), F.col("one")).otherwise(F.col("two"))))
-        found = verify(pairs)
-        dry = links is not None and found.isEmpty()
-        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
-        if dry:
-            break
-        named = buckets.join(connected_classes(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
-    small = rows.where(F.col("n") <= SMALL_BUCKET).drop("one")
+    lead = sets.groupBy("bucket").agg(best.alias("one"), F.count("*").alias("n"), (F.min("class") != F.max("class")).alias("mixed"))
+    rows = stage(sets.join(lead.where("mixed").drop("mixed"), "bucket"), "mixed-sets")
+
+    small, large = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
     other = small.select("bucket", F.struct("node", "class", "n_words").alias("lead"))
-    return links.union(verify(new_pairs(small.join(other, "bucket").where((F.col("class") != F.col("lead.class")) & (F.col("node") < F.col("lead.node"))))))
+    each = small.join(other, "bucket").where((F.col("class") != F.col("lead.class")) & (F.col("node") < F.col("lead.node")))
+    two = large.where(F.col("class") != F.col("one.class")).groupBy("bucket").agg(best.alias("two"))
+    led = large.join(two, "bucket").withColumn("lead", F.when(F.col("class") != F.col("one.class"), F.col("one")).otherwise(F.col("two")))
+    pairs = similar_length(each).union(similar_length(led)).distinct().join(tried, ["a", "b"], "left_anti")
+    return classes.select(F.col("node").alias("a"), F.col("class").alias("b")).union(verify(stage(pairs, "candidates")))
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
