@@ -183,7 +183,7 @@ def change_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared rule over the staged, enriched and stored mart tables, one row per rule."""
-    tables = build_marts(spark, data_dir)
+    tables = build_marts(staged(spark, data_dir))
     checked = {name: tables[name] for name in Q.KEY_RULES}
     return Q.quality_report(checked, Q.check_street_single_county(tables["enriched_sales"]))
 

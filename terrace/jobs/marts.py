@@ -97,14 +97,14 @@ def search_streets(spark: SparkSession, data_dir: str, pattern: str = "MILL", se
 MART_TABLES = ["transactions", "street_yearly_prices", "price_trends", "newbuild_premium", "missing_postcode"]
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build and store every mart; returns the staged and enriched views and the stored tables.
+def build_marts(staged_sales: DataFrame) -> dict[str, DataFrame]:
+    """Build and store every mart from staged sales; returns the staged and enriched views and the stored tables.
 
     The raw records are parsed once: the fact table is stored first and the
     other marts read their few columns from it.  Each table is replaced in
     full, so a rerun after a stop leaves no partial output.
     """
-    st = publish_view(staged(spark, data_dir), "staged_sales")
+    st = publish_view(staged_sales, "staged_sales")
     en = publish_view(cleaning.enrich_sales(st), "enriched_sales")
     facts = publish_table(cleaning.transactions(en), "transactions", partition_by=["sale_year"])
     sales = facts.select(*cleaning.ENRICHED_COLUMNS)
@@ -125,7 +125,7 @@ def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Staged and enriched sales are published as views; see ``build_marts``.
     """
-    stored = build_marts(spark, data_dir)
+    stored = build_marts(staged(spark, data_dir))
     counts = [
         stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in MART_TABLES

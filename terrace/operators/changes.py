@@ -31,17 +31,10 @@ def current_sales_snapshot(raw: DataFrame) -> DataFrame:
     distinct C rows if it has any; else its distinct A rows.
     """
     status = _status()
-    valid = raw.filter(status.isin(RECORD_STATUS_CODES))
-    flags = valid.groupBy(ID).agg(
-        F.max((status == F.lit("D")).cast("int")).alias("_has_d"),
-        F.max((status == F.lit("C")).cast("int")).alias("_has_c"),
-    )
-    rows = valid.filter(status != F.lit("D")).dropDuplicates()
-    has_c = F.col("_has_c") == 1
-    kept = rows.join(flags.filter(F.col("_has_d") == 0), ID).filter(
-        (has_c & (status == F.lit("C"))) | (~has_c & (status == F.lit("A")))
-    )
-    return kept.select(*RAW_COLUMNS)
+    # Few ids have change records: only those are grouped, from a scan that skips the rest.
+    changed = raw.filter(status.isin("C", "D")).groupBy(ID).agg(F.max(status == F.lit("D")).alias("_deleted"))
+    rows = raw.filter(status.isin("A", "C")).dropDuplicates().join(changed, ID, "left")
+    return rows.filter(F.col("_deleted").isNull() | (~F.col("_deleted") & (status == F.lit("C")))).select(*RAW_COLUMNS)
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
