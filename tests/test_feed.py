@@ -146,7 +146,7 @@ def test_corrected_file_replaces_its_rows_and_quarantine(spark):
         bad = spark.read.parquet(feed.stored_path(spark, feed.QUARANTINE)).where("file_name = 'fix.csv'").count()
         return sorted((r.line_id, r.price) for r in rows if r.price) + [r.line_id for r in rows if not r.price], bad
 
-    assert stored() == ([(901, 100), 903], 1)
+    assert stored() == ([(901, 100)], 2)
     feed.store_lines(spark.createDataFrame([(901, "fix.csv", 1, ok), (902, "fix.csv", 2, ok)], FEED_LINE_SCHEMA))
     assert stored() == ([(901, 100), (902, 100)], 0)
     assert jobs.stage_loaded_sales(spark).where("transaction_id = '{Z}'").count() == 2
