@@ -10,16 +10,17 @@ Equal word sequences are one node from the start.  In each bucket all nodes are
 compared with its lead, the node that shares the most sketches overall, such as
 the original of many edited copies.  What aligns becomes one class, so a large
 group of copies costs a few comparisons for each member, not one for each pair.
-Buckets that still hold several classes follow.  Large ones are split by a
-second shared sketch, which similar texts nearly always have.  Nodes of
-different classes are then compared each with each in small sets, and with the
-leads of two classes in sets that stay large.
+Buckets that still hold several classes follow.  In small ones, nodes of
+different classes are compared each with each.  The nodes of large ones, such as
+pages built on one template, are matched by their rarest k-mers: two texts as
+similar as asked must share one among those few, while the template's k-mers are
+common and seldom belong to them.  So no similar pair of these nodes is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ SKETCHES = 24
 PICKS = 4
 #: Nodes in a bucket that are compared each with each.
 SMALL_BUCKET = 32
-#: Second sketches by which each row of a larger bucket is split.
-FINER = 4
+#: Nodes of a k-mer that one task compares with the others of that k-mer.
+BLOCK_NODES = 256
+#: Bits of the slots in which k-mers are counted; k-mers of one slot count as equally common.
+SLOT_BITS = 20
 _LOW = np.uint64((1 << 32) - 1)
 _NONE = np.uint64((1 << 64) - 1)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -101,6 +104,41 @@ def _described() -> Column:
     return arrow_udf(describe_texts, "struct<node:binary,n_words:int,sketches:array<bigint>>")("text")
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return ((grams * _FACTORS[0]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many k-mers of all ``text`` fall into each slot."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for chunk in text_chunks(batch.column("text")):
+            words = hash_words(chunk)
+            counts += np.bincount(_slots(labelled_shingles(words.hashes, words.first)[0]), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rarest_shingles(texts: pa.Array, counts: np.ndarray, least: float) -> pa.Array:
+    """The k-mers of each text, rarest first, of which every text that is similar enough shares one.
+
+    Similar texts of a and b k-mers share at least ``least / (1 + least) * (a + b)``.
+    So one of the shared k-mers is among the first ``n_short`` of the shorter text
+    and among all that are returned for the longer one.
+    """
+    grams_of, n_short = [], []
+    for chunk in text_chunks(texts):
+        words = hash_words(chunk)
+        grams, limits = labelled_shingles(words.hashes, words.first)
+        common = counts[_slots(grams)]
+        for a, b in zip(limits[:-1], limits[1:]):
+            order, n = np.lexsort((grams[a:b], common[a:b])), int(b - a)
+            longer, shorter = (n - int(np.ceil(share * n - 1e-6)) + 1 for share in (least, 2 * least / (1 + least)))
+            grams_of.append(grams[a:b][order[:longer]].view(np.int64))
+            n_short.append(shorter)
+    return pa.StructArray.from_arrays([pa.array(grams_of, pa.list_(pa.int64())), pa.array(n_short, pa.int32())], ["grams", "n_short"])
+
+
 def _common_length(a: np.ndarray, b: np.ndarray, up: np.ndarray, x: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
     """How many words agree from places x of one text and y of the other; ``a`` and ``b`` are prefix sums."""
     length = np.zeros(len(x), np.int64)
@@ -187,7 +225,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # One row stands for all rows of its node.
     nodes = known.where(F.size("sketches") > 0).groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches"))
     texts = docs.select(row_key(docs).alias("row_key"), "text")
-    links = similar_nodes(nodes, lambda pairs: verified(pairs, nodes, texts, least), least)
+    links = similar_nodes(nodes, texts, least)
     classes = connected_classes(links)
     out = rows.join(classes, "node", "left").withColumn(
         "class", F.when(F.col("unknown"), F.col("row_key").cast("string").cast("binary")).otherwise(F.coalesce("class", "node")))
@@ -196,50 +234,78 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "doc_id", "row_key", F.col("lead.doc_id").alias("class_id"), (F.col("row_key") == F.col("lead.row_key")).alias("first"), "n_words")
 
 
-def similar_nodes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+def similar_nodes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all nodes found similar through shared sketches."""
     buckets = nodes.select("node", "n_words", F.explode("sketches").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(buckets.join(sizes, "bucket"), "buckets")
     weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
-    buckets = stage(buckets.join(weights, "node"), "weighted-buckets")
     best = F.max(F.struct("weight", "node", "n_words"))
-
-    def similar_length(rows: DataFrame) -> DataFrame:
-        """Pairs of ``node`` and ``lead`` whose lengths allow the similarity."""
-        fits = F.least("n_words", "lead.n_words") + SHINGLE >= least * F.greatest("n_words", "lead.n_words")
-        return rows.where(fits & (F.col("node") != F.col("lead.node"))).select(
-            F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
-
-    tried = stage(similar_length(buckets.join(buckets.groupBy("bucket").agg(best.alias("lead")), "bucket")).distinct(), "candidates")
-    classes = stage(connected_classes(verify(tried)), "first-classes")
+    buckets = stage(buckets.join(weights, "node"), "weighted-buckets")
+    led = buckets.join(buckets.groupBy("bucket").agg(best.alias("lead")), "bucket").where(F.col("node") != F.col("lead.node"))
+    tried = stage(led.where(_similar_length("n_words", "lead.n_words", least)).select(*_pair("node", "lead.node")).distinct(), "candidates")
+    classes = stage(connected_classes(verified(tried, nodes, texts, least)), "first-classes")
 
     named = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     mixed = named.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").drop("mixed")
-    mixed = stage(named.join(mixed, "bucket"), "mixed-buckets")
-    columns = ["bucket", "node", "class", "n_words", "weight"]
-    own = F.array_position("sketches", F.col("bucket")).cast("int") - 1
-    finer = F.array(*[F.xxhash64("bucket", F.get("sketches", (own + k) % SKETCHES)) for k in range(1, FINER + 1)])
-    split = mixed.where(F.col("n") > SMALL_BUCKET).join(nodes.select("node", "sketches"), "node").withColumn("bucket", F.explode(finer))
-    sets = mixed.select(columns).union(split.select(columns))
-    best = F.max(F.struct("weight", "node", "class", "n_words"))
-    lead = sets.groupBy("bucket").agg(best.alias("one"), F.count("*").alias("n"), (F.min("class") != F.max("class")).alias("mixed"))
-    rows = stage(sets.join(lead.where("mixed").drop("mixed"), "bucket"), "mixed-sets")
-
-    small, large = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
-    other = small.select("bucket", F.struct("node", "class", "n_words").alias("lead"))
-    each = small.join(other, "bucket").where((F.col("class") != F.col("lead.class")) & (F.col("node") < F.col("lead.node")))
-    two = large.where(F.col("class") != F.col("one.class")).groupBy("bucket").agg(best.alias("two"))
-    led = large.join(two, "bucket").withColumn("lead", F.when(F.col("class") != F.col("one.class"), F.col("one")).otherwise(F.col("two")))
-    pairs = similar_length(each).union(similar_length(led)).distinct().join(tried, ["a", "b"], "left_anti")
-    return classes.select(F.col("node").alias("a"), F.col("class").alias("b")).union(verify(stage(pairs, "candidates")))
+    mixed = stage(named.join(mixed, "bucket").select("bucket", "n", "node", "class", "n_words"), "mixed-buckets")
+    small = mixed.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select("bucket", F.struct("node", "class", "n_words").alias("other"))
+    each = small.join(other, "bucket").where((F.col("class") != F.col("other.class")) & (F.col("node") < F.col("other.node")))
+    each = each.where(_similar_length("n_words", "other.n_words", least)).select(*_pair("node", "other.node"))
+    large = stage(mixed.where(F.col("n") > SMALL_BUCKET).select("node", "class", "n_words").distinct(), "large-buckets")
+    if not large.isEmpty():
+        each = each.union(pairs_by_rare_shingles(large, node_texts(large, nodes, texts), least))
+    pairs = stage(each.distinct().join(tried, ["a", "b"], "left_anti"), "candidates")
+    return classes.select(F.col("node").alias("a"), F.col("class").alias("b")).union(verified(pairs, nodes, texts, least))
+
+
+def _similar_length(one: str, other: str, least: float) -> Column:
+    """Whether texts of so many words can be similar enough."""
+    return F.least(one, other) + SHINGLE >= least * F.greatest(one, other)
+
+
+def _pair(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of ``members`` of different classes that can be similar enough, by their rarest k-mers."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    found = texts.select("text").mapInArrow(count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(counts)
+
+    @arrow_udf("struct<grams:array<bigint>,n_short:int>")
+    def rarest(text: pa.Array) -> pa.Array:
+        return rarest_shingles(text, shared.value, least)
+
+    rows = texts.select("node", rarest("text").alias("r")).select("node", "r.n_short", F.posexplode("r.grams").alias("place", "gram"))
+    rows = stage(rows.select("gram", "node", (F.col("place") < F.col("n_short")).alias("short")).join(members, "node"), "rare-shingles")
+    # The members of a k-mer's largest class needn't meet each other.
+    sizes = rows.groupBy("gram", "class").agg(F.count("*").alias("n"), F.max("short").alias("short"))
+    sizes = sizes.groupBy("gram").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes"), F.max("short").alias("short"))
+    sizes = sizes.where("classes > 1 and short").select("gram", F.col("main.class").alias("main"), F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks"))
+    rows = stage(rows.join(sizes, "gram"), "shared-shingles")
+    one = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    one = one.select("gram", "block", F.struct("node", "class", "n_words", "short").alias("one"))
+    other = rows.where(F.col("class") != F.col("main")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    other = other.select("gram", "block", F.struct("node", "class", "n_words", "short").alias("other"))
+    shorter = F.when(F.col("one.n_words") < F.col("other.n_words"), F.col("one.short")).when(
+        F.col("one.n_words") > F.col("other.n_words"), F.col("other.short")).otherwise(F.col("one.short") & F.col("other.short"))
+    fits = (F.col("one.class") != F.col("other.class")) & shorter & _similar_length("one.n_words", "other.n_words", least)
+    return one.join(other, ["gram", "block"]).where(fits).select(*_pair("one.node", "other.node")).distinct()
+
+
+def node_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the wanted nodes."""
+    keys = bounded(nodes.select("node", "row_key").join(wanted.select("node"), "node"), "wanted")
+    return stage(texts.join(keys, "row_key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those pairs of nodes whose texts align well enough."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    keys = bounded(nodes.select("node", "row_key").join(wanted, "node"), "wanted")
-    found = stage(texts.join(keys, "row_key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
+    found = node_texts(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct(), nodes, texts)
     sided = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     sided = sided.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return stage(sided.select("a", "b", _aligned(least).alias("similarity")).where(F.col("similarity") >= least).select("a", "b"), "links")

@@ -64,6 +64,15 @@ def test_near_copies_form_classes(spark):
     assert near_duplicates(docs.limit(0)).count() == 0 == drop_near_duplicates(docs.limit(0)).count()
 
 
+def test_similar_pages_of_one_template_are_all_found(spark):
+    template, pages = prose(340), []
+    for _ in range(100):  # Two pages of a pair are just over 0.8 similar, any others 0.72.
+        own = prose(60)
+        pages += [template[:200] + body + template[200:] for body in (own, own[:27] + prose(33))]
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(pages)], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(200)}
+
+
 def test_classes_of_links(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 3)]
     found = {r["node"]: r["class"] for r in connected_classes(spark.createDataFrame(links, "a long, b long")).collect()}
