@@ -74,6 +74,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     are classes of their own and always kept.  Repeated rows hold the same
     places and are kept or not alike.  NULL and empty texts have no lines.
     """
+    return _judged_lines(docs, edits, shortest).drop("source")
+
+
+def _judged_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """``repeated_lines`` with ``source``, the ``row_key`` of the earliest document that has the line or one linked to it."""
     lines = document_lines(docs, shortest)
     links = stage(near_equal_lines(lines, edits), "line-links")
     places = stage(lines.select("doc_id", "row_key", "line_no", "key"), "lines")
@@ -86,24 +91,43 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     nearest = nearest.groupBy("key").agg(F.count("*").alias("n_links"), F.min("other").alias("other"))
     classes = bounded(first.join(nearest, "key", "left"), "line-classes")
     begins = F.coalesce("first", place)
+    opens = F.coalesce(begins <= F.col("other"), F.lit(True))
     return places.join(classes, "key", "left").select(
         "doc_id", "row_key", "line_no", begins["doc_id"].alias("first_doc_id"), begins["line_no"].alias("first_line_no"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (begins.eqNullSafe(place) & F.coalesce(F.col("first") < F.col("other"), F.lit(True))).alias("kept"))
+        (begins.eqNullSafe(place) & opens).alias("kept"), F.when(opens, begins["row_key"]).otherwise(F.col("other.row_key")).alias("source"))
+
+
+def _shingles(text: Column, size: int = 5) -> Column:
+    """Hashes of all windows of ``size`` words."""
+    words = F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20, most: float = 0.25) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20, most: float = 0.25, least: float = 0.8) -> DataFrame:
     """Remove every line that isn't kept, and return the columns of ``docs``.
 
-    A document of which more than the share ``most`` would go is a copy of a
-    document rather than a page with boilerplate.  It stays whole, for a
-    deduplication of documents to judge.
+    A near copy of a whole document stays whole, for a deduplication of
+    documents to judge.  It would lose more than the share ``most`` of its text,
+    and it shares at least ``least`` of all five-word shingles, in the same
+    order, with what remains of the document that most of its repeated lines
+    come from.  Any other document loses its repeated lines even if little or
+    nothing is left.
     """
-    found = repeated_lines(docs, edits, shortest).where("not kept")
+    found = _judged_lines(docs, edits, shortest).where("not kept").groupBy(F.col("row_key").alias("__row"), "source")
     # Repeated rows hold the same lines, so a set of numbers serves them all.
-    gone = bounded(found.groupBy(F.col("row_key").alias("__row")).agg(F.collect_set("line_no").alias("__gone")), "lines-to-drop")
+    found = found.agg(F.collect_set("line_no").alias("lines")).groupBy("__row")
+    gone = bounded(found.agg(F.flatten(F.collect_list("lines")).alias("__gone"), F.max(F.struct(F.size("lines"), "source"))["source"].alias("__source")), "lines-to-drop")
     out = docs.withColumn("__row", row_key(docs)).join(gone, "__row", "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")
-    out = out.withColumn("__rest", F.when(F.col("__gone").isNotNull(), rest))
-    fits = F.length("__rest") >= (1 - most) * F.length("text")
-    return out.withColumn("text", F.when(fits, F.col("__rest")).otherwise(F.col("text"))).select(*docs.columns)
+    out = out.withColumn("__rest", F.when(F.col("__gone").isNotNull(), rest).otherwise(F.col("text")))
+
+    losing = out.where(F.length("__rest") < (1 - most) * F.length("text"))
+    losing = stage(losing.select("__row", "__source", _shingles(F.col("text")).alias("own")).dropDuplicates(["__row"]), "mostly-repeated")
+    sources = out.join(losing.select(F.col("__source").alias("__row")).distinct(), "__row", "left_semi").dropDuplicates(["__row"])
+    sources = stage(sources.select(F.col("__row").alias("__source"), _shingles(F.col("__rest")).alias("others")), "line-sources")
+    shared = F.array_intersect("own", "others")
+    copies = losing.join(sources, "__source").where(
+        (F.size(shared) >= least * F.size(F.array_union("own", "others"))) & (shared == F.array_intersect("others", "own")))
+    copies = bounded(copies.select("__row", F.lit(True).alias("__copy")), "whole-copies")
+    return out.join(copies, "__row", "left").withColumn("text", F.when(F.col("__copy"), F.col("text")).otherwise(F.col("__rest"))).select(*docs.columns)

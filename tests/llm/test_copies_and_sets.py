@@ -129,6 +129,17 @@ def test_boilerplate_lines_go_and_copies_stay_whole(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_passages_go_whatever_share_they_make_up(spark):
+    def lines(n):
+        return [" ".join(prose(20)) for _ in range(n)]
+
+    passage, page, own = lines(3), lines(10), lines(7)
+    texts = [passage + lines(7), own[:4] + passage + own[4:], page, page[:9] + lines(1), page[5:] + page[:5], page[2:5]]
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    left = [texts[0], own, page, texts[3], [], []]  # Only the near copy in the same order stays whole.
+    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == ["\n".join(x) for x in left]
+
+
 def test_contamination_matches_plain_python(spark):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
