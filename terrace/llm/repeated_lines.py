@@ -22,11 +22,10 @@ from terrace.llm.staging import bounded, row_key, stage
 def document_lines(docs: DataFrame, shortest: int) -> DataFrame:
     """Every non-blank line with its document's ``row_key``, its number from 0 and a ``key`` for its text.
 
-    A line of fewer than ``shortest`` characters has no key: such lines recur by chance.
+    A line of fewer than ``shortest`` characters is ``short``: others come within a few edits of it by chance.
     """
     lines = docs.select("doc_id", row_key(docs).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    key = F.when(F.length("line") >= shortest, F.xxhash64("line"))
-    return lines.where(F.col("line").rlike("\\S")).withColumn("key", key)
+    return lines.where(F.col("line").rlike("\\S")).withColumns({"key": F.xxhash64("line"), "short": F.length("line") < shortest})
 
 
 def segment_probes(line: Column, edits: int) -> Column:
@@ -49,8 +48,8 @@ def segment_probes(line: Column, edits: int) -> Column:
 
 
 def near_equal_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different lines at most ``edits`` apart, each pair once."""
-    known = lines.where("key is not null").select("key", "line")
+    """Pairs ``a``, ``b`` of keys of different lines at most ``edits`` apart, each pair once; short lines have none."""
+    known = lines.where("not short").select("key", "line")
     probes = known.select("key", F.explode(segment_probes(F.col("line"), edits)).alias("p")).select("key", "p.*")
     shared = probes.groupBy("segment").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.max("filed").alias("filed"))
     shared = bounded(shared.where("filed and least <> most").select("segment"), "shared-segments")
@@ -71,19 +70,19 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     ``doc_id``, NULL first, then line number).  ``n_links`` counts the other
     classes within ``edits`` edits.  A line is kept if it is the first of its
     class and no linked class begins earlier.  Lines shorter than ``shortest``
-    are classes of their own and always kept.  Repeated rows hold the same
-    places and are kept or not alike.  NULL and empty texts have no lines.
+    have no links, only equal lines.  Repeated rows hold the same places and are
+    kept or not alike.  NULL and empty texts have no lines.
     """
-    return _judged_lines(docs, edits, shortest).drop("source")
+    return _judged_lines(docs, edits, shortest).drop("source", "short")
 
 
 def _judged_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """``repeated_lines`` with ``source``, the ``row_key`` of the earliest document that has the line or one linked to it."""
+    """``repeated_lines`` with ``short`` and ``source``, the ``row_key`` of the earliest document that has the line or one linked to it."""
     lines = document_lines(docs, shortest)
     links = stage(near_equal_lines(lines, edits), "line-links")
-    places = stage(lines.select("doc_id", "row_key", "line_no", "key"), "lines")
+    places = stage(lines.select("doc_id", "row_key", "line_no", "key", "short"), "lines")
     place = F.struct("doc_id", "line_no", "row_key")
-    first = places.where("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     ends = links.select("a", "b").union(links.select("b", "a")).toDF("key", "near")
     linked = bounded(ends.select("key").distinct().withColumn("linked", F.lit(True)), "linked-lines")
     first = bounded(first.join(linked, "key", "left").where("n > 1 or linked").select("key", "first"), "first-lines")
@@ -95,7 +94,7 @@ def _judged_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     return places.join(classes, "key", "left").select(
         "doc_id", "row_key", "line_no", begins["doc_id"].alias("first_doc_id"), begins["line_no"].alias("first_line_no"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (begins.eqNullSafe(place) & opens).alias("kept"), F.when(opens, begins["row_key"]).otherwise(F.col("other.row_key")).alias("source"))
+        (begins.eqNullSafe(place) & opens).alias("kept"), F.when(opens, begins["row_key"]).otherwise(F.col("other.row_key")).alias("source"), "short")
 
 
 def _shingles(text: Column, size: int = 5) -> Column:
@@ -107,6 +106,7 @@ def _shingles(text: Column, size: int = 5) -> Column:
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20, most: float = 0.25, least: float = 0.8) -> DataFrame:
     """Remove every line that isn't kept, and return the columns of ``docs``.
 
+    Lines shorter than ``shortest`` stay: headings and list items recur by chance.
     A near copy of a whole document stays whole, for a deduplication of
     documents to judge.  It would lose more than the share ``most`` of its text,
     and it shares at least ``least`` of all five-word shingles, in the same
@@ -114,7 +114,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20, mos
     come from.  Any other document loses its repeated lines even if little or
     nothing is left.
     """
-    found = _judged_lines(docs, edits, shortest).where("not kept").groupBy(F.col("row_key").alias("__row"), "source")
+    found = _judged_lines(docs, edits, shortest).where("not kept and not short").groupBy(F.col("row_key").alias("__row"), "source")
     # Repeated rows hold the same lines, so a set of numbers serves them all.
     found = found.agg(F.collect_set("line_no").alias("lines")).groupBy("__row")
     gone = bounded(found.agg(F.flatten(F.collect_list("lines")).alias("__gone"), F.max(F.struct(F.size("lines"), "source"))["source"].alias("__source")), "lines-to-drop")

@@ -110,12 +110,19 @@ def test_line_links_match_all_distances(spark):
     for r in rows:
         line = lines[4 * r["doc_id"] + r["line_no"]]
         assert r["n_links"] == links[line]
-        if len(line) >= 20:
-            assert (r["first_doc_id"], r["first_line_no"]) == first[line]
-            earlier = any(a != line and first[a] < first[line] and distance(a, line) <= 2 for a in different)
-            assert r["kept"] == ((r["doc_id"], r["line_no"]) == first[line] and not earlier)
-        else:
-            assert r["kept"]
+        assert (r["first_doc_id"], r["first_line_no"]) == first[line]
+        earlier = len(line) >= 20 and any(a != line and first[a] < first[line] and distance(a, line) <= 2 for a in different)
+        assert r["kept"] == ((r["doc_id"], r["line_no"]) == first[line] and not earlier)
+
+
+def test_short_lines_have_classes_by_exact_text(spark):
+    texts = ["Read more\nHome", "Read more\nRead mole", "Home\nHome"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["line_no"]): (r["first_doc_id"], r["first_line_no"], r["n_links"], r["kept"]) for r in repeated_lines(docs).collect()}
+    assert found == {
+        (0, 0): (0, 0, 0, True), (0, 1): (0, 1, 0, True), (1, 0): (0, 0, 0, False),
+        (1, 1): (1, 1, 0, True), (2, 0): (0, 1, 0, False), (2, 1): (0, 1, 0, False)}
+    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == texts
 
 
 def test_boilerplate_lines_go_and_copies_stay_whole(spark):
