@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.columns import bind
 from terrace.llm.staging import bounded, row_key, stage
 
 
@@ -98,9 +99,10 @@ def _judged_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
 
 
 def _shingles(text: Column, size: int = 5) -> Column:
-    """Hashes of all windows of ``size`` words."""
-    words = F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
+    """Hashes of all windows of ``size`` words; NULL for a shorter text."""
+    found = F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return bind(found, lambda words: F.when(F.size(words) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20, most: float = 0.25, least: float = 0.8) -> DataFrame:
