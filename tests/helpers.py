@@ -33,25 +33,32 @@ def _norm(v, places: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
 def normalise(rows, places: int = 6) -> list[tuple]:
     out = [tuple(_norm(v, places) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 6):
+def _order(row: tuple) -> tuple:
+    """Sort by everything but fractions first, so that their last digits can't change the order."""
+    exact = tuple((x is None, repr(x)) for x in row if not isinstance(x, float))
+    return exact, tuple((x is None, x if isinstance(x, float) else 0.0) for x in row)
+
+
+def same(a, b) -> bool:
+    """Equal values; fractions may differ in the last digits, which depend on the order of addition."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9) or math.isnan(a) and math.isnan(b)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(map(same, a, b))
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str):
     """Assert that a Spark frame and a DuckDB statement give the same multiset of rows."""
     cols, expected = duckdb_rows(sql, data_dir)
     assert spark_df.columns == cols, f"columns differ:\n{spark_df.columns}\n{cols}"
-    got = [tuple(r) for r in spark_df.collect()]
-    g, e = normalise(got, places), normalise(expected, places)
-    if g != e:
-        gs, es = set(g), set(e)
-        only_g = [r for r in g if r not in es][:5]
-        only_e = [r for r in e if r not in gs][:5]
-        raise AssertionError(
-            f"{len(g)} rows vs {len(e)} expected\nonly in spark: {only_g}\nonly in duckdb: {only_e}"
-        )
+    got, expected = (sorted((tuple(r) for r in rows), key=_order) for rows in (spark_df.collect(), expected))
+    differ = [(x, y) for x, y in zip(got, expected) if not same(x, y)]
+    assert len(got) == len(expected) and not differ, f"{len(got)} rows vs {len(expected)} expected; first that differ: {differ[:5]}"
