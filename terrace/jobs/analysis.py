@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.jobs.marts import build_marts, build_transactions, enriched, staged, street_yearly_prices
+from terrace.jobs.marts import enriched, staged, stored_marts
 from terrace.operators import cleaning, geography
 from terrace.plans import analysis as AN
+from terrace.plans import marts
 from terrace.plans import quality as Q
 from terrace.sources.tables import read_table
 
@@ -68,9 +69,8 @@ def high_return_districts(spark: SparkSession, data_dir: str, k: int = 10, min_s
 def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event and county: sales and mean price during the event against the period before."""
     geo = _geo(spark, data_dir)
-    # The open end of an ongoing event is the day after the latest sale: one
-    # scalar from a map-side reduced aggregate.
-    last_sale = geo.agg(F.max("sale_date")).first()[0]
+    # The open end of an ongoing event is the day after the latest sale.
+    last_sale = geo.agg(F.max("sale_date")).scalar()
     events = read_table(spark, data_dir, "market_events")
     return AN.event_impact(geo, events, last_sale).select(
         "event", "county", "days", "sales_during", "sales_before", "avg_price_during",
@@ -166,11 +166,11 @@ def check_raw_accepted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_transaction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_transaction_rules(build_transactions(spark, data_dir))
+    return Q.check_transaction_rules(cleaning.transactions(enriched(spark, data_dir)))
 
 
 def check_street_yearly_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.street_yearly_key_repeats(street_yearly_prices(spark, data_dir))
+    return Q.street_yearly_key_repeats(marts.street_yearly_prices(enriched(spark, data_dir)))
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def change_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared rule over the staged, enriched and stored mart tables, one row per rule."""
-    tables = build_marts(staged(spark, data_dir))
+    tables = stored_marts(spark, data_dir)
     checked = {name: tables[name] for name in Q.KEY_RULES}
     return Q.quality_report(checked, Q.check_street_single_county(tables["enriched_sales"]))
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators import changes as CH
 from terrace.operators.cleaning import enrich_sales, stage_sales, transactions
 from terrace.plans import activity as ACT
-from terrace.schema import RAW_COLUMNS
-from terrace.sources import merge
-from terrace.sources.tables import read_table
-from terrace.sources.warehouse import publish_table, stored_path
+from terrace.schema import RAW_COLUMNS, RECORD_STATUS_CODES
+from terrace.sources import history, merge
+from terrace.sources.tables import read_table, table_path
+from terrace.sources.warehouse import publish_table, rebalance_for_write, source_mark, stored_path
 
 UPSERT_COLUMNS = [
     "transaction_id", "sale_date", "sale_year", "sale_month", "sale_price_gbp", "price_band",
@@ -31,9 +29,13 @@ def current_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(spark, data_dir)
 
 
-def table_for(name: str, data_dir: str) -> str:
-    """Name of a stored table kept up to date from ``data_dir``; each source folder has its own."""
-    return f"{name}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+def table_for(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Name of a stored table kept up to date from ``data_dir``.
+
+    Each state of the published records has its own: once they are replaced,
+    the next run starts from them afresh.
+    """
+    return f"{name}_{source_mark(spark, table_path(data_dir, 'price_paid'))}"
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run stores the snapshot.  Every run then applies the changes
     that are new to the table and rewrites only the id buckets they touch.
     """
-    name = table_for("current_sales", data_dir)
+    name = table_for(spark, "current_sales", data_dir)
     updates = read_table(spark, data_dir, "price_paid_updates")
     if not merge.is_stored(spark, name):
         merge.create_stored(CH.with_id_bucket(snapshot(spark, data_dir)), name, ["id_bucket"])
@@ -50,6 +52,20 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(stored_path(spark, name)).select(*RAW_COLUMNS)
 
 
+def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of each sale with the period in which it was current.
+
+    The first run stores the current sales as open versions.  Every run then
+    appends the changes that are new, and writes nothing if there are none.
+    """
+    name = table_for(spark, "sales_history", data_dir)
+    if not history.stored_parts(spark, name):
+        history.start_history(snapshot(spark, data_dir), name)
+    updates = read_table(spark, data_dir, "price_paid_updates")
+    history.add_changes(CH.dedupe_by_seq(updates.where(F.col("record_status").isin(RECORD_STATUS_CODES))), name)
+    return history.read_history(spark, name)
+
+
 def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales after the change files, computed in one pass without storing."""
     return CH.apply_changes(snapshot(spark, data_dir), read_table(spark, data_dir, "price_paid_updates"))
@@ -77,12 +93,13 @@ def market_activity_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     change) are recomputed and rewritten in the activity table, and months
     left without sales are cleared.  Later runs continue from both tables.
     """
-    sales_name, activity_name = table_for("activity_sales", data_dir), table_for("market_activity_incremental", data_dir)
+    sales_name, activity_name = table_for(spark, "activity_sales", data_dir), table_for(spark, "market_activity_incremental", data_dir)
     parts, activity_path = ["sale_year", "sale_month"], stored_path(spark, activity_name)
     updates = read_table(spark, data_dir, "price_paid_updates")
     if not (merge.is_stored(spark, sales_name) and merge.path_exists(spark, f"{activity_path}/_SUCCESS")):
         current = merge.create_stored(ACT.with_sale_month(snapshot(spark, data_dir)), sales_name, parts)
-        publish_table(ACT.market_activity(current), activity_name, partition_by=parts)
+        activity = rebalance_for_write(ACT.market_activity(current), parts)
+        activity.write.mode("overwrite").partitionBy(*parts).parquet(activity_path)
     sales_schema = spark.read.parquet(stored_path(spark, sales_name)).schema
     activity_schema = spark.read.parquet(activity_path).schema
 
@@ -109,7 +126,7 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     change, are rewritten; a sale moved to another year leaves its old one.
     The table is built once, and later runs continue from what is stored.
     """
-    name = table_for("transactions_current", data_dir)
+    name = table_for(spark, "transactions_current", data_dir)
     if not merge.is_stored(spark, name):
         merge.create_stored(_fact_rows(snapshot(spark, data_dir)), name, ["sale_year"])
     updates = read_table(spark, data_dir, "price_paid_updates")

@@ -81,3 +81,15 @@ SELECT pub_year, pub_month, count(*) AS new_sales, count(*) FILTER (WHERE lag_da
   CAST(quantile_disc(lag_days, 0.5) AS INTEGER) AS median_lag_days
 FROM l GROUP BY ALL
 """
+
+SALES_VERSION_HISTORY_SQL = f"""
+WITH snap AS ({CURRENT_SALES_SNAPSHOT_SQL}),
+c AS (SELECT DISTINCT ON (seq) * FROM price_paid_updates WHERE record_status IN ('A', 'C', 'D')),
+v AS (
+  SELECT {_RAW}, NULL::BIGINT AS valid_from_seq, NULL::TIMESTAMP AS valid_from FROM snap
+  UNION ALL
+  SELECT {_RAW}, seq, published FROM c WHERE record_status <> 'D'
+),
+e AS (SELECT v.*, (SELECT min(seq) FROM c WHERE c.transaction_id = v.transaction_id AND (v.valid_from_seq IS NULL OR seq > v.valid_from_seq)) AS valid_to_seq FROM v)
+SELECT e.*, c.published AS valid_to, e.valid_to_seq IS NULL AS is_current FROM e LEFT JOIN c ON c.seq = e.valid_to_seq
+"""

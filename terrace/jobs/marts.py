@@ -10,8 +10,8 @@ from terrace.plans import marts
 from terrace.schema import RAW_COLUMNS
 from terrace.sources.feed import RAW_SALES, loaded_lines
 from terrace.sources.merge import write_partitions
-from terrace.sources.tables import read_table
-from terrace.sources.warehouse import publish_table, publish_view, stored_path
+from terrace.sources.tables import read_table, table_path
+from terrace.sources.warehouse import current_build, publish_table, publish_view, source_mark, stored_path
 
 
 def load_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,9 @@ def street_yearly_prices_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.street_yearly_prices(enriched(spark, data_dir), approx=True)
 
 
-def store_price_trends(stored_street_yearly: DataFrame) -> DataFrame:
-    """Build the trends from the stored street yearly rows and store them."""
-    return publish_table(marts.price_trends(stored_street_yearly), "price_trends")
-
-
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change and rolling mean, built from the stored street yearly table, stored."""
-    return store_price_trends(street_yearly_prices(spark, data_dir))
+    return publish_table(marts.price_trends(street_yearly_prices(spark, data_dir)), "price_trends")
 
 
 def price_trends_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,35 +92,45 @@ def search_streets(spark: SparkSession, data_dir: str, pattern: str = "MILL", se
 MART_TABLES = ["transactions", "street_yearly_prices", "price_trends", "newbuild_premium", "missing_postcode"]
 
 
-def build_marts(staged_sales: DataFrame) -> dict[str, DataFrame]:
+def build_marts(staged_sales: DataFrame, source: str = "") -> dict[str, DataFrame]:
     """Build and store every mart from staged sales; returns the staged and enriched views and the stored tables.
 
     The raw records are parsed once: the fact table is stored first and the
-    other marts read their few columns from it.  Each table is replaced in
-    full, so a rerun after a stop leaves no partial output.
+    other marts read their few columns from it.  Each table is a new build, so
+    running readers keep theirs and a stopped run leaves nothing that is read.
     """
     st = publish_view(staged_sales, "staged_sales")
     en = publish_view(cleaning.enrich_sales(st), "enriched_sales")
-    facts = publish_table(cleaning.transactions(en), "transactions", partition_by=["sale_year"])
+    facts = publish_table(cleaning.transactions(en), "transactions", partition_by=["sale_year"], source=source)
     sales = facts.select(*cleaning.ENRICHED_COLUMNS)
-    street = publish_table(marts.street_yearly_prices(sales), "street_yearly_prices")
+    street = publish_table(marts.street_yearly_prices(sales), "street_yearly_prices", source=source)
     return {
         "staged_sales": st,
         "enriched_sales": en,
         "transactions": facts,
         "street_yearly_prices": street,
-        "price_trends": store_price_trends(street),
-        "newbuild_premium": publish_table(marts.newbuild_premium(sales), "newbuild_premium"),
-        "missing_postcode": publish_table(marts.missing_postcode(sales), "missing_postcode"),
+        "price_trends": publish_table(marts.price_trends(street), "price_trends", source=source),
+        "newbuild_premium": publish_table(marts.newbuild_premium(sales), "newbuild_premium", source=source),
+        "missing_postcode": publish_table(marts.missing_postcode(sales), "missing_postcode", source=source),
     }
 
 
+def stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The views and marts as ``build_marts`` returns them, built only if those stored aren't of these records."""
+    source = source_mark(spark, table_path(data_dir, "price_paid"))
+    builds = {name: current_build(spark, name, source) for name in MART_TABLES}
+    if not all(builds.values()):
+        return build_marts(staged(spark, data_dir), source)
+    views = {"staged_sales": stage_sales(spark, data_dir), "enriched_sales": enrich_sales(spark, data_dir)}
+    return views | {name: publish_view(spark.read.parquet(path), name) for name, path in builds.items()}
+
+
 def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store every mart from the raw records; one row per stored table with its row count.
 
     Staged and enriched sales are published as views; see ``build_marts``.
     """
-    stored = build_marts(staged(spark, data_dir))
+    stored = build_marts(staged(spark, data_dir), source_mark(spark, table_path(data_dir, "price_paid")))
     counts = [
         stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in MART_TABLES

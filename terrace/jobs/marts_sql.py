@@ -1,8 +1,7 @@
 """Plain SQL statements of what the mart jobs return, for DuckDB.
 
-Each statement reads the input tables under their own names and states a
-job's result directly (a full location-by-year grid, explicit windows), so
-the tests can compare the Spark plan with an independent formulation.
+Each statement reads the input tables under their own names, so the tests can
+compare a job's result with an independent formulation.
 """
 
 STAGED_SALES_SQL = """
@@ -69,7 +68,7 @@ WITH enriched AS ({ENRICHED_SALES_SQL}),
 sales AS (
   SELECT sale_year AS y, sale_price_gbp AS p, to_json(place)::VARCHAR AS k, place
   FROM (SELECT *, struct_pack(street, county, district, town_city,
-                              postcode_sector := left(nullif(trim(postcode), left(trim(postcode), 2)), -2),
+                              postcode_sector := CASE WHEN length(trim(postcode)) > 2 THEN left(trim(postcode), length(trim(postcode)) - 2) END,
                               has_postcode := length(coalesce(trim(postcode), '')) > 2) AS place
         FROM enriched WHERE street IS NOT NULL)
 ),
@@ -120,7 +119,7 @@ PRICE_TRENDS_SQL = _trends_sql(
 NEWBUILD_PREMIUM_SQL = f"""
 WITH sides AS (
   SELECT sale_year, street, county, district, town_city,
-    left(nullif(trim(postcode), left(trim(postcode), 2)), -2) AS postcode_sector,
+    CASE WHEN length(trim(postcode)) > 2 THEN left(trim(postcode), length(trim(postcode)) - 2) END AS postcode_sector,
     length(coalesce(trim(postcode), '')) > 2 AS has_postcode, property_type,
     avg(sale_price_gbp) FILTER (is_new_build) AS new_build_avg_price_gbp,
     avg(sale_price_gbp) FILTER (NOT is_new_build) AS established_avg_price_gbp,

@@ -2,7 +2,7 @@
 
 from terrace.jobs.changes_sql import CURRENT_SALES_SNAPSHOT_SQL
 
-_ADDRESSED = f"""
+ADDRESSED_SALES = f"""
 snap AS ({CURRENT_SALES_SNAPSHOT_SQL}),
 s AS (
   SELECT paon, saon, street, upper(regexp_replace(postcode, '\\s', '', 'g')) AS postcode_key,
@@ -13,7 +13,7 @@ s AS (
 """
 
 REPEAT_SALES_PAIRS_SQL = f"""
-WITH {_ADDRESSED},
+WITH {ADDRESSED_SALES},
 l AS (
   SELECT *,
     lag(transaction_id) OVER w AS p_id, lag(sale_date) OVER w AS p_date, lag(price) OVER w AS p_price
@@ -29,7 +29,7 @@ FROM l WHERE p_date IS NOT NULL
 """
 
 ADDRESS_SALE_HISTORY_SQL = f"""
-WITH {_ADDRESSED}
+WITH {ADDRESSED_SALES}
 SELECT paon, saon, street, postcode_key, CAST(count(*) AS INTEGER) AS sales,
   list(transaction_id ORDER BY sale_date, transaction_id, price) AS transaction_ids,
   list(sale_date ORDER BY sale_date, transaction_id, price) AS sale_dates,

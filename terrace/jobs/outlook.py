@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.jobs.changes import snapshot
 from terrace.jobs.marts import enriched
 from terrace.operators.cleaning import enrich_sales, open_market_only, stage_sales
+from terrace.operators.geography import enrich_geography
 from terrace.operators.places import harmonise_places
-from terrace.plans import outlook
+from terrace.plans import holding, hot_spots, outlook, price_levels, valuation
+from terrace.plans.analysis import price_heat_grid
+from terrace.sources.tables import read_table
 from terrace.sources.warehouse import publish_table
 
 
+def _current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich_sales(stage_sales(snapshot(spark, data_dir)))
+
+
 def _current_open_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_market_only(enrich_sales(stage_sales(snapshot(spark, data_dir))))
+    return open_market_only(_current_sales(spark, data_dir))
 
 
 def growth_guide_backtest(spark: SparkSession, data_dir: str, k: int = 10, min_sales: int = 20) -> DataFrame:
@@ -35,3 +42,35 @@ def monthly_district_price_index(spark: SparkSession, data_dir: str) -> DataFram
     """Monthly district price index with the mix of homes held constant; its sums are stored as ``district_month_sums``."""
     cells = publish_table(outlook.month_cells(_current_open_market(spark, data_dir)), "district_month_sums")
     return outlook.district_month_index(cells)
+
+
+def comparable_sales_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open-market sale beside the median price of similar sales within 1 km in the year before it.
+
+    The located sales are stored as ``located_sales``, since several steps read them.
+    """
+    sales = enrich_geography(_current_open_market(spark, data_dir), read_table(spark, data_dir, "postcode_directory"))
+    sales = sales.dropna(subset=["sale_price_gbp", "property_type", "latitude", "longitude"])
+    columns = ["transaction_id", "sale_date", "property_type", "postcode", "sale_price_gbp", "latitude", "longitude"]
+    return valuation.comparable_sales_valuation(publish_table(sales.select(*columns), "located_sales"))
+
+
+def sales_in_todays_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale price restated at the latest price level of its district."""
+    return price_levels.in_todays_money(_current_sales(spark, data_dir), monthly_district_price_index(spark, data_dir))
+
+
+def district_price_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turning points of each district's prices, and the growth between them."""
+    return price_levels.price_phases(monthly_district_price_index(spark, data_dir))
+
+
+def price_growth_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells whose neighbourhood grew unusually strongly or weakly."""
+    located = enrich_geography(enriched(spark, data_dir), read_table(spark, data_dir, "postcode_directory"))
+    return hot_spots.price_growth_hot_spots(price_heat_grid(located))
+
+
+def home_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long homes are held in each county before they are sold again."""
+    return holding.home_holding_times(snapshot(spark, data_dir))

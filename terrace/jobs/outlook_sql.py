@@ -1,6 +1,8 @@
 """Plain SQL statements of what the outlook and release jobs return, for DuckDB."""
 
+from terrace.jobs.analysis_sql import GEO_SALES_SQL, PRICE_HEAT_GRID_SQL
 from terrace.jobs.changes_sql import CURRENT_SALES_SNAPSHOT_SQL
+from terrace.jobs.models_sql import ADDRESSED_SALES
 from terrace.jobs.marts_sql import (
     ENRICHED_SALES_SQL,
     MISSING_POSTCODE_SQL,
@@ -31,7 +33,7 @@ _CURRENT_ENRICHED = ENRICHED_SALES_SQL.replace("FROM price_paid", f"FROM ({CURRE
 NEW_BUILD_ESTATE_SQL = f"""
 WITH s AS (
   SELECT *, row_number() OVER () AS id FROM (
-    SELECT *, left(nullif(trim(postcode), left(trim(postcode), 2)), -2) AS postcode_sector FROM ({_CURRENT_ENRICHED}))
+    SELECT *, CASE WHEN length(trim(postcode)) > 2 THEN left(trim(postcode), length(trim(postcode)) - 2) END AS postcode_sector FROM ({_CURRENT_ENRICHED}))
   WHERE ppd_category = 'Standard' AND street IS NOT NULL AND postcode_sector IS NOT NULL AND sale_price_gbp > 0
 ),
 f AS (SELECT street, postcode_sector, min(sale_year) AS first_year FROM s GROUP BY ALL),
@@ -57,7 +59,7 @@ FROM y JOIN y z ON z.street = y.street AND z.postcode_sector = y.postcode_sector
 
 HARMONISED_PLACES_SQL = f"""
 WITH s AS (
-  SELECT *, left(nullif(trim(postcode), left(trim(postcode), 2)), -2) AS sector FROM ({ENRICHED_SALES_SQL})
+  SELECT *, CASE WHEN length(trim(postcode)) > 2 THEN left(trim(postcode), length(trim(postcode)) - 2) END AS sector FROM ({ENRICHED_SALES_SQL})
 ),
 p AS (
   SELECT street, sector, town_city AS t, district AS d, county AS c FROM s
@@ -115,3 +117,57 @@ SELECT 'missing_postcode', row_number() OVER (ORDER BY county NULLS FIRST, stree
   street, NULL, county, NULL, missing_reason, NULL
 FROM ({MISSING_POSTCODE_SQL})
 """
+
+COMPARABLE_SALES_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER () AS id FROM ({GEO_SALES_SQL.replace("FROM price_paid", f"FROM ({CURRENT_SALES_SNAPSHOT_SQL})")})
+  WHERE ppd_category = 'Standard' AND sale_price_gbp IS NOT NULL AND property_type IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+c AS (
+  SELECT a.id, count(*) AS comparables, quantile_disc(b.sale_price_gbp, 0.5)::BIGINT AS comparable_median_gbp
+  FROM s a JOIN s b ON b.property_type = a.property_type AND a.sale_date - b.sale_date BETWEEN 1 AND 365
+    AND abs(a.latitude - b.latitude) < 0.01
+  WHERE 2 * 6371 * asin(sqrt(sin(radians(a.latitude - b.latitude) / 2) ** 2
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2)) <= 1
+  GROUP BY a.id
+)
+SELECT transaction_id, sale_date, property_type, postcode, sale_price_gbp, coalesce(comparables, 0) AS comparables,
+  comparable_median_gbp, sale_price_gbp / nullif(comparable_median_gbp, 0) AS ratio
+FROM s LEFT JOIN c USING (id)
+"""
+
+PRICE_GROWTH_HOT_SPOTS_SQL = f"""
+WITH y AS (SELECT * FROM ({PRICE_HEAT_GRID_SQL}) WHERE avg_price_gbp > 0),
+g AS (
+  SELECT cell_lat, cell_lon, (arg_max(avg_price_gbp, sale_year) / arg_min(avg_price_gbp, sale_year)) ** (1.0 / (max(sale_year) - min(sale_year))) - 1 AS growth
+  FROM y GROUP BY ALL HAVING max(sale_year) > min(sale_year)
+),
+a AS (SELECT count(*) AS n, avg(growth) AS m, stddev_pop(growth) AS s FROM g),
+h AS (
+  SELECT g.cell_lat, g.cell_lon, any_value(g.growth) AS growth, count(*)::INTEGER AS k, avg(o.growth) AS mean
+  FROM g JOIN g o ON abs(g.cell_lat - o.cell_lat) < 0.15 AND abs(g.cell_lon - o.cell_lon) < 0.15 GROUP BY ALL
+),
+z AS (SELECT h.*, CASE WHEN n > k AND s > 0 THEN (mean - m) / (s * sqrt((n - k) / (k * (n - 1)))) END AS z_score FROM h, a)
+SELECT cell_lat, cell_lon, growth, k AS neighbourhood_cells, mean AS neighbourhood_growth, z_score,
+  CASE WHEN z_score >= 1.96 THEN 'hot' WHEN z_score <= -1.96 THEN 'cold' ELSE 'none' END AS spot
+FROM z
+"""
+
+HOME_HOLDING_TIMES_SQL = f"""
+WITH {ADDRESSED_SALES},
+h AS (
+  SELECT nullif(county, '') AS county, lead(sale_date) OVER w AS until, coalesce(lead(sale_date) OVER w, (SELECT max(sale_date) FROM s)) - sale_date AS days
+  FROM s WINDOW w AS (PARTITION BY paon, saon, street, postcode_key ORDER BY sale_date, transaction_id, price, county NULLS FIRST)
+),
+k AS (SELECT county, days, until IS NOT NULL AS ended FROM h WHERE days > 0),
+steps AS (
+  SELECT d.county, d.days, 1 - count(*) FILTER (k.ended AND k.days = d.days) / count(*) AS stay
+  FROM (SELECT DISTINCT county, days FROM k) d JOIN k ON k.county IS NOT DISTINCT FROM d.county AND k.days >= d.days GROUP BY ALL
+),
+y AS (SELECT county, unnest(range(1, max(days) // 365 + 1))::INTEGER AS years_held FROM k GROUP BY county)
+SELECT y.county, years_held,
+  (SELECT count(*) FROM k WHERE k.county IS NOT DISTINCT FROM y.county AND days >= 365 * years_held) AS still_observed,
+  (SELECT count(*) FROM k WHERE k.county IS NOT DISTINCT FROM y.county AND ended AND days <= 365 * years_held) AS resold,
+  coalesce((SELECT product(stay) FROM steps t WHERE t.county IS NOT DISTINCT FROM y.county AND days <= 365 * years_held), 1) AS share_unsold
+FROM y
+"""

@@ -43,28 +43,11 @@ def drop_deleted(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("record_status") != F.lit("D"))
 
 
-def rename_columns(raw: DataFrame) -> DataFrame:
-    """Give the raw columns their analysis names."""
-    return (
-        raw.withColumnRenamed("price", "sale_price_gbp")
-        .withColumnRenamed("saon", "flat_number")
-        .withColumnRenamed("paon", "house_number_or_name")
-        .withColumnRenamed("town", "town_city")
-    )
-
-
 def blank_to_null(df: DataFrame, cols: list[str] = ADDRESS_TEXT) -> DataFrame:
     """Turn exactly '' into NULL in ``cols``; nothing is trimmed."""
     return df.withColumns({c: C.blank_to_null(c) for c in cols})
 
 
-def date_parts(df: DataFrame, date_col: str = "sale_date") -> DataFrame:
-    """Add calendar ``sale_year`` and ``sale_month``."""
-    return df.withColumns(
-        {"sale_year": F.year(date_col), "sale_month": F.month(date_col)}
-    )
-
-
 def stage_sales(raw: DataFrame) -> DataFrame:
     """Clean and decode raw records, dropping deleted ones.
 

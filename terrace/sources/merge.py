@@ -25,26 +25,20 @@ from pyspark.sql import types as T
 import uuid
 
 from terrace.session import ensure_checkpoint_dir
-from terrace.sources.warehouse import rebalance_for_write, stored_path
+from terrace.sources.warehouse import hadoop_path, rebalance_for_write, stored_path
 
 ID = "transaction_id"
 SEQ = "_seq"
 APPLIED = T.StructType([T.StructField(ID, T.StringType()), T.StructField(SEQ, T.LongType())])
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return fs.exists(jpath)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
@@ -80,7 +74,7 @@ class Staging:
 
     def remove(self) -> None:
         if self.made:
-            fs, jpath = _fs_path(self.spark, self.root)
+            fs, jpath = hadoop_path(self.spark, self.root)
             fs.delete(jpath, True)
 
 
@@ -147,7 +141,9 @@ def _upsert(spark, name, latest, shape, partition_cols, refresh, warehouse, stag
     path = stored_path(spark, name, warehouse)
     stored = spark.read.parquet(path)
     schema = stored.schema
-    applied = spark.read.schema(APPLIED).parquet(f"{path}__applied").groupBy(ID).agg(F.max(SEQ).alias("_prior"))
+    # The log grows with every merge, so only the part about these ids is grouped.
+    applied = spark.read.schema(APPLIED).parquet(f"{path}__applied").join(latest.select(ID), ID, "left_semi")
+    applied = applied.groupBy(ID).agg(F.max(SEQ).alias("_prior"))
     # The changes that still apply, pinned before any stored file is replaced.
     effective = staging.materialize(
         latest.join(applied, ID, "left").filter(F.col("_prior").isNull() | (F.col("seq") > F.col("_prior"))).drop("_prior"),

@@ -13,7 +13,7 @@ from terrace.operators.cleaning import enrich_sales, stage_sales
 from terrace.plans import marts
 from terrace.schema import RAW_COLUMNS
 from terrace.sources.tables import read_table
-from terrace.sources.warehouse import stored_path
+from terrace.sources.warehouse import current_build
 
 from helpers import assert_same_rows, normalise
 
@@ -21,6 +21,9 @@ CASES = [
     (outlook.growth_guide_backtest, sql.GROWTH_GUIDE_BACKTEST_SQL),
     (outlook.new_build_estate_report, sql.NEW_BUILD_ESTATE_SQL),
     (outlook.harmonise_sale_places, sql.HARMONISED_PLACES_SQL),
+    (outlook.comparable_sales_valuation, sql.COMPARABLE_SALES_SQL),
+    (outlook.price_growth_hot_spots, sql.PRICE_GROWTH_HOT_SPOTS_SQL),
+    (outlook.home_holding_times, sql.HOME_HOLDING_TIMES_SQL),
     (releases.price_revision_report, sql.PRICE_REVISION_SQL),
     (releases.publish_sorted_reports, sql.SORTED_REPORTS_SQL),
 ]
@@ -35,7 +38,7 @@ def test_job_matches_sql(spark, request, which, job, statement):
 
 def test_reports_are_in_order_file_by_file(spark, odd_dir):
     releases.publish_sorted_reports(spark, odd_dir)
-    files = sorted(spark.read.parquet(stored_path(spark, "report_price_trends")).inputFiles())
+    files = sorted(spark.read.parquet(current_build(spark, "report_price_trends")).inputFiles())
     numbers = [r.row_number for f in files for r in spark.read.parquet(f).select("row_number").collect()]
     assert numbers == list(range(1, len(numbers) + 1))
 
