@@ -281,19 +281,21 @@ def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -
         return rarest_shingles(text, shared.value, least)
 
     rows = texts.select("node", rarest("text").alias("r")).select("node", "r.n_short", F.posexplode("r.grams").alias("place", "gram"))
-    rows = stage(rows.select("gram", "node", (F.col("place") < F.col("n_short")).alias("short")).join(members, "node"), "rare-shingles")
+    rows = stage(rows.select("gram", "node", "place", (F.col("place") < F.col("n_short")).alias("short")).join(members, "node"), "rare-shingles")
     # The members of a k-mer's largest class needn't meet each other.
     sizes = rows.groupBy("gram", "class").agg(F.count("*").alias("n"), F.max("short").alias("short"))
     sizes = sizes.groupBy("gram").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes"), F.max("short").alias("short"))
     sizes = sizes.where("classes > 1 and short").select("gram", F.col("main.class").alias("main"), F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks"))
     rows = stage(rows.join(sizes, "gram"), "shared-shingles")
     one = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    one = one.select("gram", "block", F.struct("node", "class", "n_words", "short").alias("one"))
+    one = one.select("gram", "block", F.struct("node", "class", "n_words", "place").alias("one"))
     other = rows.where(F.col("class") != F.col("main")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    other = other.select("gram", "block", F.struct("node", "class", "n_words", "short").alias("other"))
-    shorter = F.when(F.col("one.n_words") < F.col("other.n_words"), F.col("one.short")).when(
-        F.col("one.n_words") > F.col("other.n_words"), F.col("other.short")).otherwise(F.col("one.short") & F.col("other.short"))
-    fits = (F.col("one.class") != F.col("other.class")) & shorter & _similar_length("one.n_words", "other.n_words", least)
+    other = other.select("gram", "block", F.struct("node", "class", "n_words", "place").alias("other"))
+    # Neither text has a shared k-mer before its first one, so enough must follow in both.
+    total = F.col("one.n_words") + F.col("other.n_words") - 2 * (SHINGLE - 1)
+    needed = F.ceil(total * (least / (1 + least)) - 1e-6) + SHINGLE - 1
+    fits = (F.col("one.class") != F.col("other.class")) & (F.col("one.n_words") - F.col("one.place") >= needed) & (
+        F.col("other.n_words") - F.col("other.place") >= needed)
     return one.join(other, ["gram", "block"]).where(fits).select(*_pair("one.node", "other.node")).distinct()
 
 
