@@ -27,6 +27,16 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.loaded_lines(spark).join(files, "file_name", "left_semi").select("line_id", "file_name", "line_no", *RAW_COLUMNS)
 
 
+def load_download_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what is new or changed in a folder of downloaded CSV files; returns all good lines of its files.
+
+    Good lines go into the raw sales table and bad ones into the quarantine.
+    """
+    feed.load_folder(spark, folder)
+    names = feed.files_in(spark, folder).select("file_name")
+    return feed.loaded_lines(spark).join(names, "file_name", "left_semi").select("file_name", "line_no", *RAW_COLUMNS)
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that cannot be loaded, with the first reason each fails, stored per file."""
     bad = feed.quarantined(parsed_lines(spark, data_dir))

@@ -8,6 +8,7 @@ from terrace.jobs.changes import snapshot
 from terrace.jobs.marts import enriched
 from terrace.operators.cleaning import enrich_sales, open_market_only, stage_sales
 from terrace.operators.geography import enrich_geography
+from terrace.operators.homes import link_homes
 from terrace.operators.places import harmonise_places
 from terrace.plans import holding, hot_spots, outlook, price_levels, valuation
 from terrace.plans.analysis import price_heat_grid
@@ -74,3 +75,8 @@ def price_growth_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long homes are held in each county before they are sold again."""
     return holding.home_holding_times(snapshot(spark, data_dir))
+
+
+def link_sales_to_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current sale with the home it belongs to, whatever the spelling of its address."""
+    return link_homes(snapshot(spark, data_dir))
