@@ -46,32 +46,36 @@ def blocks_of(texts: pa.Array):
 
 @dataclass
 class LanguageFilter:
-    """``slots`` holds a mask of languages in each place; ``false_hits`` is each language's rate of chance hits."""
+    """``slots`` has a row of masks for every 64 languages; ``false_hits`` is each language's rate of chance hits."""
 
     languages: list[str]
     slots: np.ndarray
     false_hits: np.ndarray
 
     def places(self, grams: np.ndarray) -> list[np.ndarray]:
-        mixed, bits = scramble(grams), np.uint64(len(self.slots) - 1)
+        mixed, bits = scramble(grams), np.uint64(self.slots.shape[1] - 1)
         return [(mixed >> np.uint64(20 * k)) & bits for k in range(PROBES)]
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """The mask of languages that contain each n-gram."""
-        masks = [self.slots[p] for p in self.places(grams)]
+        """The masks of languages that contain each n-gram, a row for every 64 languages."""
+        masks = [self.slots[:, p] for p in self.places(grams)]
         return np.bitwise_and.reduce(masks)
 
+    def bit(self, language: int) -> tuple[int, np.unsignedinteger]:
+        """The row of masks and the bit that stand for a language."""
+        kind = self.slots.dtype.type
+        return language // 64, kind(1 << language % 64)
+
 
 def build_filter(grams: dict[str, np.ndarray], bits: int = 19) -> LanguageFilter:
-    """A filter of ``2 ** bits`` slots over the n-grams of up to 64 languages."""
-    if len(grams) > 64:
-        raise ValueError("a mask holds 64 languages")
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(grams) <= 8 * np.dtype(t).itemsize)
-    found = LanguageFilter(sorted(grams), np.zeros(1 << bits, kind), np.zeros(len(grams)))
+    """A filter of ``2 ** bits`` slots over the n-grams of all languages."""
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(grams), 64) <= 8 * np.dtype(t).itemsize)
+    found = LanguageFilter(sorted(grams), np.zeros((max(1, -(-len(grams) // 64)), 1 << bits), kind), np.zeros(len(grams)))
     for k, language in enumerate(found.languages):
+        row, bit = found.bit(k)
         for places in found.places(grams[language]):
-            found.slots[places] |= kind(1 << k)
-        found.false_hits[k] = np.mean(found.slots >> kind(k) & kind(1)) ** PROBES
+            found.slots[row, places] |= bit
+        found.false_hits[k] = np.mean(found.slots[row] & bit > 0) ** PROBES
     return found
 
 
@@ -102,12 +106,12 @@ def learn_languages(docs: DataFrame, sample: int = 600, least_share: float = 0.0
 
 def identify_texts(texts: pa.Array, known: LanguageFilter) -> pa.Array:
     hits, total = np.zeros((len(texts), len(known.languages))), np.zeros(len(texts))
-    one = known.slots.dtype.type(1)
     for i, raw in blocks_of(texts):
         masks = known.containing(gram_hashes(np.concatenate([[32], raw, [32]]).astype(np.uint8)))
-        total[i] += len(masks)
+        total[i] += masks.shape[1]
         for k in range(len(known.languages)):
-            hits[i, k] += np.count_nonzero(masks & (one << known.slots.dtype.type(k)))
+            row, bit = known.bit(k)
+            hits[i, k] += np.count_nonzero(masks[row] & bit)
     share = np.clip((hits / np.maximum(total, 1)[:, None] - known.false_hits) / (1 - known.false_hits), 0, 1)
     best = np.argmax(share, axis=1) if known.languages else np.zeros(len(texts), int)
     # Shares are close for related languages; the square widens the gap without changing the order.
@@ -121,7 +125,9 @@ def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), judged from the whole text only.
 
     A NULL text or one without a letter is ``und`` with score 0.  Texts that
-    match no language go to the first one with a score near an even share.
+    match no language, and ties, go to the first one by name; without a match
+    the score is near an even share.  Repeated rows are judged alike, and
+    columns named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 

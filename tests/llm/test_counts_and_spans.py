@@ -8,11 +8,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from terrace.llm.jobs import URL_RULES
-from terrace.llm.language_id import identify_languages, learn_languages
+from terrace.llm.language_id import build_filter, gram_hashes, identify_languages, identify_texts, learn_languages
 from terrace.llm.personal_data import KINDS, find_personal_data
 from terrace.llm.quality_rules import judge_documents
 from terrace.llm.toxicity import learn_toxicity, score_toxicity
@@ -140,6 +142,17 @@ def test_languages_are_told_apart(spark, spoken):
     assert identify_languages(docs, nothing).count() == len(texts)
 
 
+def test_any_number_of_languages_is_told_apart():
+    # Made-up languages of random letters.
+    source = np.random.default_rng(4)
+    texts = ["".join(source.choice(list("abcdefghijklmnopqrstuvwxyz "), 3000)) for _ in range(150)]
+    grams = {f"l{k:03}": np.unique(gram_hashes(np.frombuffer(t.encode(), np.uint8))) for k, t in enumerate(texts)}
+    for n in (7, 64, 65, 150):
+        known = build_filter(dict(list(grams.items())[:n]))
+        found = identify_texts(pa.array([t[500:700] for t in texts[:n]]), known).field("lang_pred").to_pylist()
+        assert found == list(grams)[:n]
+
+
 def test_toxic_words_raise_the_score(spark):
     # Made-up texts: "grobian" stands for an insult.
     rows = [(k, f"day {k} we walked to the market and bought bread " * 3 + ("you grobian grobians " * 2 if k % 4 == 0 else "")) for k in range(200)]
