@@ -20,7 +20,7 @@ common and seldom belong to them.  So no similar pair of these nodes is missed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.columns import WORD_BREAK, bind, split_words, total
+from terrace.llm.columns import bind, split_words, total
 
 SYMBOLS = "#*$%&|<>"
 #: A sentence end, possibly closed by quotes or brackets, in the last signs of a line.
