@@ -85,7 +85,7 @@ def test_history_is_the_same_in_any_portions_and_after_a_stop(spark, monkeypatch
     # Made-up changes of two sales; the deletion arrives before an older correction.
     rows = [(k, dt.datetime(2025, k, 1), sale, k * 10, "2020-01-01 00:00", *["x"] * 12, status)
             for k, sale, status in [(1, "a", "C"), (2, "b", "A"), (3, "b", "D"), (4, "a", "D"), (5, "a", "A"), (6, "c", "D"), (7, "c", "A")]]
-    table = spark.createDataFrame([r[:17] + r[17:] for r in rows], UPDATE_SCHEMA)
+    table = spark.createDataFrame(rows, UPDATE_SCHEMA)
     current = raw(spark, [{"transaction_id": "a"}, {"transaction_id": "a", "price": 5}, {"transaction_id": "z"}])
 
     def run(name, portions):
