@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.jobs.analysis import area_growth_district
 from terrace.jobs.changes import snapshot
 from terrace.jobs.marts import enriched
 from terrace.operators.cleaning import enrich_sales, open_market_only, stage_sales
 from terrace.operators.geography import enrich_geography
 from terrace.operators.homes import link_homes
 from terrace.operators.places import harmonise_places
-from terrace.plans import holding, hot_spots, outlook, price_levels, valuation
+from terrace.plans import holding, hot_spots, outlook, price_groups, price_levels, valuation
 from terrace.plans.analysis import price_heat_grid
-from terrace.sources.tables import read_table
-from terrace.sources.warehouse import publish_table
+from terrace.sources import summaries
+from terrace.sources.tables import read_table, table_path
+from terrace.sources.warehouse import publish_table, source_mark
 
 
 def _current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +84,21 @@ def home_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_sales_to_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current sale with the home it belongs to, whatever the spelling of its address."""
     return link_homes(snapshot(spark, data_dir))
+
+
+def district_price_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts grouped by how their prices moved; their paths are stored as ``district_price_paths``."""
+    paths = publish_table(price_groups.district_paths(area_growth_district(spark, data_dir)), "district_price_paths")
+    return price_groups.district_price_groups(paths)
+
+
+def statistics_for_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, median price and number of streets per county in each market event's period.
+
+    The answers come from stored daily summaries.  Sales are read only if their
+    files have changed, and only the days that differ are summarised anew.
+    """
+    source = table_path(data_dir, "price_paid")
+    name = f"day_summaries_{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    summaries.update_summaries(_current_sales(spark, data_dir), name, source_mark(spark, source))
+    return summaries.answer_periods(summaries.read_summaries(spark, name), read_table(spark, data_dir, "market_events"))

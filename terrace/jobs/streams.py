@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.jobs.changes import snapshot
 from terrace.sources.tables import table_path
+from terrace.streaming import alerts
 from terrace.streaming import changes as S
 
 
@@ -27,3 +28,8 @@ def apply_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines loaded continuously, with the batch load's validation."""
     return S.feed_stream_ingest(spark, table_path(data_dir, "ppd_feed_lines"))
+
+
+def county_price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties whose newly published prices jump or drop against the months before, from the change stream."""
+    return alerts.county_price_alerts_stream(spark, table_path(data_dir, "price_paid_updates"))

@@ -14,3 +14,19 @@ FROM price_paid_updates GROUP BY ALL
 """
 
 APPLY_CHANGES_STREAM_SQL = APPLY_CHANGES_SQL
+
+COUNTY_PRICE_ALERTS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT seq, county, price, CAST(date_trunc('month', published) AS DATE) AS release_month
+  FROM price_paid_updates
+  WHERE record_status = 'A' AND ppd_category = 'A' AND price > 0 AND county <> ''
+), compared AS (
+  SELECT r.county, r.release_month, r.sales, r.avg_price_gbp, count(*) AS prior_sales, avg(c.price) AS prior_avg_price_gbp
+  FROM (SELECT county, release_month, count(*) AS sales, avg(price) AS avg_price_gbp FROM counted GROUP BY ALL) r
+  JOIN counted c ON c.county = r.county AND c.release_month < r.release_month AND c.release_month >= r.release_month - INTERVAL 3 MONTH
+  GROUP BY ALL
+)
+SELECT *, (avg_price_gbp - prior_avg_price_gbp) / prior_avg_price_gbp * 100 AS change_pct
+FROM compared
+WHERE sales >= 10 AND prior_sales >= 10 AND abs((avg_price_gbp - prior_avg_price_gbp) / prior_avg_price_gbp * 100) >= 10
+"""

@@ -55,7 +55,7 @@ def read_updates_stream(spark: SparkSession, source: str, files_per_batch: int |
     return read_parquet_stream(spark, UPDATE_SCHEMA, source, files_per_batch)
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_stream(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -88,7 +88,7 @@ def dedupe_updates_stream(spark: SparkSession, source: str, files_per_batch: int
     """Drop replayed deliveries from a stream of change records; returns the stored deduplicated table."""
     checkpoint, out = stream_folders(spark, "update_dedup", source)
     stream = read_updates_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: store_new_changes(batch, batch_id, out)), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(lambda batch, batch_id: store_new_changes(batch, batch_id, out)), checkpoint)
     return spark.read.schema(UPDATE_SCHEMA).parquet(out).select(*UPDATE_COLUMNS)
 
 
@@ -110,7 +110,7 @@ def change_volume_stream(spark: SparkSession, source: str, files_per_batch: int
         merge.write_partitions(counts, f"{out}/counts", ["pub_date"])
 
     stream = read_updates_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.foreachBatch(count_days), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(count_days), checkpoint)
     schema = "pub_date date, county string, record_status string, changes bigint"
     return spark.read.schema(schema).parquet(f"{out}/counts").select("pub_date", "county", "record_status", "changes")
 
@@ -133,7 +133,7 @@ def apply_changes_stream(spark: SparkSession, source: str, snapshot: DataFrame,
         merge.upsert_changes(spark, name, latest_changes(batch), lambda r: with_id_bucket(r, buckets), ["id_bucket"])
 
     stream = read_updates_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(upsert), checkpoint)
     return spark.read.parquet(out).select(*RAW_COLUMNS)
 
 
@@ -146,6 +146,6 @@ def feed_stream_ingest(spark: SparkSession, source: str, files_per_batch: int |
     """
     checkpoint, _ = stream_folders(spark, "feed_ingest", source)
     lines = read_parquet_stream(spark, FEED_LINE_SCHEMA, source, files_per_batch)
-    _run(lines.writeStream.foreachBatch(lambda batch, batch_id: feed.store_lines(batch, whole_files=False)), checkpoint)
+    run_stream(lines.writeStream.foreachBatch(lambda batch, batch_id: feed.store_lines(batch, whole_files=False)), checkpoint)
     own = spark.read.schema(FEED_LINE_SCHEMA).parquet(source).select("file_name", "line_id")
     return feed.loaded_lines(spark).join(own, ["file_name", "line_id"], "left_semi").select("line_id", "file_name", "line_no", *RAW_COLUMNS)
