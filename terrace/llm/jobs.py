@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm.decontamination import find_contamination
+from terrace.llm.decontamination import find_contamination, words_hit
 from terrace.llm.language_id import identify_languages, learn_languages
 from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.packing import default_ranks_file, pack_documents
@@ -88,7 +88,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in verbatim passages of benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = find_contamination(documents(spark, data_dir), benchmark)
-    hit = F.aggregate("matches", F.lit(0).cast("long"), lambda a, m: a + m["length"])
+    hit = words_hit(F.col("matches"))
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

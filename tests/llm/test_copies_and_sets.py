@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.llm.components import connected_classes
-from terrace.llm.decontamination import find_contamination, remove_contaminated
+from terrace.llm.decontamination import find_contamination, remove_contaminated, words_hit
 from terrace.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicates
 from terrace.llm.packing import default_ranks_file, pack_documents
 from terrace.llm.repeated_lines import drop_repeated_lines, repeated_lines
@@ -173,11 +173,30 @@ def test_contamination_matches_plain_python(spark):
             assert row["n_words"] == len(own)
             assert {k for m in row["matches"] for k in range(m["start"], m["start"] + m["length"])} == hit
             assert row["items"] == sorted(found)
+            for m in row["matches"]:
+                passage = own[m["start"]:m["start"] + m["length"]]
+                assert passage == items[m["item"]][m["item_start"]:m["item_start"] + m["length"]]
+                for longer in (own[max(m["start"] - 1, 0):m["start"] + m["length"]], own[m["start"]:m["start"] + m["length"] + 1]):
+                    n = len(longer)
+                    assert n == m["length"] or not any(longer == x[i:i + n] for x in items.values() for i in range(len(x)))
     clean = remove_contaminated(docs, bench)
     assert clean.columns == docs.columns and {0, 1, 2} <= {r["doc_id"] for r in clean.collect()}
     assert find_contamination(docs, bench.limit(0)).where(F.size("items") > 0).count() == 0
 
 
+def test_touching_passages_of_two_items_stay_apart(spark):
+    a, b = prose(14), [*"uvwxyz", *prose(8)]
+    both = a[4:] + b[:6]
+    bench = spark.createDataFrame([("a", " ".join(a)), ("b", " ".join(b)), ("both", " ".join(both))], "item_id string, text string")
+    docs = spark.createDataFrame([(0, " ".join(a + b)), (1, "so " * 30 + " ".join(["x"] * 50))], "doc_id long, text string")
+    rows = find_contamination(docs, bench).select("doc_id", "matches", words_hit(F.col("matches")).alias("hit")).orderBy("doc_id").collect()
+    assert [tuple(m) for m in rows[0]["matches"]] == [(0, 14, "a", 0), (4, 16, "both", 0), (14, 14, "b", 0)]
+    assert [r["hit"] for r in rows] == [28, 0]
+    repeated = spark.createDataFrame([("x", " ".join(["x"] * 30))], "item_id string, text string")
+    found = find_contamination(docs, repeated).where("doc_id = 1").select(words_hit(F.col("matches"))).first()[0]
+    assert found == 50
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = [(k % 700 if k % 3 else None, k % 5) for k in range(2003)]
     items = spark.createDataFrame(rows, "doc_id long, size long").withColumn("shard", F.lit("clash"))
