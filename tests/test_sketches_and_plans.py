@@ -11,7 +11,7 @@ from terrace.jobs import analysis, marts
 from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
 
-from helpers import TABLES, normalise
+from helpers import TABLES, assert_same_rows, normalise
 
 
 def _con(data_dir):
@@ -94,6 +94,10 @@ def test_street_yearly_approx_equals_exact_apart_from_medians(spark, odd_dir):
     assert got == want
 
 
+def test_street_medians_are_exact_where_the_sketch_holds_all_prices(spark, tiny_dir):
+    assert_same_rows(marts.street_yearly_prices_approx(spark, tiny_dir), STREET_YEARLY_PRICES_SQL, tiny_dir)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
