@@ -10,6 +10,7 @@ import pytest
 from terrace.jobs import analysis, marts
 from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
+from terrace.plans.valuation import comparable_medians
 
 from helpers import TABLES, assert_same_rows, normalise
 
@@ -119,3 +120,8 @@ def test_status_filter_and_columns_reach_the_scan(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(record_status), Not(EqualTo(record_status,D))" in plan
     assert "paon" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert len(ENRICHED_COLUMNS) == 26
+
+
+def test_comparables_are_counted_without_pairing_sales(spark):
+    sales = spark.createDataFrame([], "latitude double, longitude double, property_type string, sale_date date, sale_price_gbp long")
+    assert "Join" not in _plan(comparable_medians(sales, 1.0, 365))
