@@ -34,6 +34,8 @@ def connected_groups(links: DataFrame, staging: Staging) -> DataFrame:
     while True:
         links = staging.materialize(_small_star(_large_star(links).distinct()).distinct(), f"links-{rounds}")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if rounds:
+            staging.drop(f"links-{rounds - 1}")
         if state == seen:
             return links.toDF("node", "group")
         seen, rounds = state, rounds + 1

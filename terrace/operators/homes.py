@@ -27,25 +27,38 @@ def usable_postcode(name: str) -> Column:
 
 def _node(kind: str, *columns: str | Column) -> Column:
     """A name for a value that links sales, of a fixed length."""
-    return F.md5(F.to_json(F.struct(F.lit(kind), *columns)))
+    return F.unhex(F.md5(F.to_json(F.struct(F.lit(kind), *columns))))
 
 
-def home_links(sales: DataFrame, edits: int) -> DataFrame:
-    """Links from sales to the addresses that they share, and between addresses whose streets are spelled alike.
+def with_places(sales: DataFrame) -> DataFrame:
+    """Add ``node``, where each sale is found: its door if it has a postcode, else its full address, else only itself.
 
-    Sales meet at an address, never in pairs, so a home with many sales costs
-    one link for each.
+    A full address without a postcode counts if all its sales share at most
+    one; it is then that one's door.
     """
-    placed = sales.where("paon <> '' and street <> ''")
-    doors = placed.where("key is not null").select("sale", _node("door", "paon", "saon", "key", "street").alias("address"))
-    one_code = placed.groupBy(*ADDRESS).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low is null or low = high")
-    whole = placed.join(one_code, ADDRESS, "left_semi").select("sale", _node("whole", *ADDRESS).alias("address"))
-
-    streets = placed.where("key is not null").select("paon", "saon", "key", "street").distinct()
-    other = streets.withColumnRenamed("street", "other")
-    alike = streets.join(other, ["paon", "saon", "key"]).where((F.col("street") < F.col("other")) & (F.levenshtein("street", "other", edits) >= 0))
+    addressed = (F.col("paon") != "") & (F.col("street") != "")
+    door, alone = _node("door", "paon", "saon", "key", "street"), _node("sale", "transaction_id")
+    at_door = sales.withColumn("node", F.when(addressed, door).otherwise(alone)).where(F.col("key").isNotNull() | ~addressed)
+    codes = sales.where(addressed).groupBy(*ADDRESS).agg(
+        F.min("key").alias("low"), F.max("key").alias("high"), F.max(F.col("key").isNull()).alias("lacking"))
+    found = sales.where(addressed & F.col("key").isNull()).join(codes.where("lacking"), ADDRESS)
+    of_one_code = F.when(F.col("low").isNull(), _node("whole", *ADDRESS)).when(
+        F.col("low") == F.col("high"), _node("door", "paon", "saon", F.col("low").alias("key"), "street")).otherwise(alone)
+    return at_door.unionByName(found.withColumn("node", of_one_code).select(*at_door.columns))
+
+
+def home_links(placed: DataFrame, edits: int) -> DataFrame:
+    """Links between places whose streets are spelled alike, and between those of one sale id.
+
+    Sales of one place need no links, so only few places have any.
+    """
+    doors = placed.where("paon <> '' and street <> '' and key is not null").groupBy("paon", "saon", "key").agg(F.collect_set("street").alias("streets"))
+    streets = doors.where(F.size("streets") > 1).withColumn("street", F.explode("streets")).withColumn("other", F.explode("streets"))
+    alike = streets.where((F.col("street") < F.col("other")) & (F.levenshtein("street", "other", edits) >= 0))
     alike = alike.select(_node("door", "paon", "saon", "key", "street"), _node("door", "paon", "saon", "key", F.col("other").alias("street")))
-    return doors.union(whole).union(alike).toDF("a", "b").distinct()
+    ids = placed.groupBy("transaction_id").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
+    moved = ids.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b")).where("a <> b")
+    return alike.union(moved).toDF("a", "b").distinct()
 
 
 def link_homes(current_raw: DataFrame, edits: int = 2) -> DataFrame:
@@ -59,10 +72,11 @@ def link_homes(current_raw: DataFrame, edits: int = 2) -> DataFrame:
     staging = Staging(current_raw.sparkSession)
     try:
         sales = current_raw.select("transaction_id", "postcode", *[address_text(c).alias(c) for c in ADDRESS], usable_postcode("postcode").alias("key"))
-        sales = staging.materialize(sales.withColumn("sale", _node("sale", "transaction_id")), "sales")
-        groups = connected_groups(home_links(sales, edits), staging)
-        grouped = sales.join(groups, sales["sale"] == groups["node"], "left").select(
-            "transaction_id", "postcode", "key", F.coalesce("group", "sale").alias("home"))
+        placed = staging.materialize(with_places(staging.materialize(sales, "sales")).drop("town", "district"), "placed")
+        staging.drop("sales")
+        groups = connected_groups(home_links(placed, edits), staging)
+        grouped = placed.join(groups, "node", "left").select(
+            "transaction_id", "postcode", "key", F.coalesce("group", "node").alias("home"))
         stored = publish_table(grouped, "sale_homes")
     finally:
         staging.remove()

@@ -9,7 +9,7 @@ import pytest
 
 from terrace.jobs import changes, outlook
 from terrace.operators.components import connected_groups
-from terrace.operators.homes import link_homes
+from terrace.operators.homes import home_links, link_homes, with_places
 from terrace.sources.merge import Staging
 
 from test_worked_cases import raw
@@ -90,3 +90,11 @@ def test_groups_of_chains_and_stars(spark):
     none = connected_groups(spark.createDataFrame([], "a long, b long"), staging).count()
     staging.remove()
     assert found == {**{k: 0 for k in range(1, 41)}, **{k: 100 for k in range(101, 150)}} and none == 0
+
+
+def test_sales_of_one_place_need_no_links(spark):
+    # Made-up sales: many of one door, one on a street spelled differently, and one id at two doors.
+    rows = [(f"t{k}", "1", "", "ASH ROAD", "T", "D", "AB12CD") for k in range(20)]
+    rows += [("t20", "1", "", "ASH ROD", "T", "D", "AB12CD"), ("t0", "2", "", "ASH ROAD", "T", "D", "AB12CD")]
+    sales = spark.createDataFrame(rows, "transaction_id string, paon string, saon string, street string, town string, district string, key string")
+    assert home_links(with_places(sales), 2).count() == 2
