@@ -4,9 +4,9 @@ Published records carry a status: A (added), C (changed) or D (deleted).
 Change files add a ``seq``; a larger seq is a later change, and rows that
 share a seq are identical copies (replayed deliveries).
 
-Every per-id step here is an aggregation with a map-side phase (``max_by``,
-``max``), so repeated deliveries and busy ids are reduced before any
-shuffle, and joins on the id are left to adaptive skew handling.
+Changes are reduced to one per id by aggregations with a map-side phase
+(``max_by``, ``max``) before any shuffle.  Whole published records, most of
+which have an id of their own, are shuffled by id just once.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ def current_sales_snapshot(raw: DataFrame) -> DataFrame:
     status = _status()
     # Few ids have change records: only those are grouped, from a scan that skips the rest.
     changed = raw.filter(status.isin("C", "D")).groupBy(ID).agg(F.max(status == F.lit("D")).alias("_deleted"))
-    rows = raw.filter(status.isin("A", "C")).dropDuplicates().join(changed, ID, "left")
+    # Whole records travel once: copies are dropped, and changes looked up without sorting, where a sale's records meet.
+    records = raw.filter(status.isin("A", "C")).repartition(ID).dropDuplicates()
+    rows = records.join(changed.hint("shuffle_hash"), ID, "left")
     return rows.filter(F.col("_deleted").isNull() | (~F.col("_deleted") & (status == F.lit("C")))).select(*RAW_COLUMNS)
 
 

@@ -10,7 +10,9 @@ import pytest
 from terrace.jobs import analysis, marts
 from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
+from terrace.operators.changes import current_sales_snapshot
 from terrace.plans.valuation import comparable_medians
+from terrace.sources.tables import read_table
 
 from helpers import TABLES, assert_same_rows, normalise
 
@@ -125,3 +127,17 @@ def test_status_filter_and_columns_reach_the_scan(spark, tiny_dir):
 def test_comparables_are_counted_without_pairing_sales(spark):
     sales = spark.createDataFrame([], "latitude double, longitude double, property_type string, sale_date date, sale_price_gbp long")
     assert "Join" not in _plan(comparable_medians(sales, 1.0, 365))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be sent to all tasks."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_whole_records_are_shuffled_once_for_the_snapshot(spark, tiny_dir, large_tables):
+    # One shuffle of the records, and one of the few ids with changes.
+    assert _plan(current_sales_snapshot(read_table(spark, tiny_dir, "price_paid"))).count("Exchange hashpartitioning") == 2
