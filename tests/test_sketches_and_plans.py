@@ -12,6 +12,7 @@ from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
 from terrace.operators.changes import current_sales_snapshot
 from terrace.plans.valuation import comparable_medians
+from terrace.sources.merge import write_partitions
 from terrace.sources.tables import read_table
 
 from helpers import TABLES, assert_same_rows, normalise
@@ -141,3 +142,8 @@ def large_tables(spark):
 def test_whole_records_are_shuffled_once_for_the_snapshot(spark, tiny_dir, large_tables):
     # One shuffle of the records, and one of the few ids with changes.
     assert _plan(current_sales_snapshot(read_table(spark, tiny_dir, "price_paid"))).count("Exchange hashpartitioning") == 2
+
+
+def test_rows_of_one_partition_are_written_where_they_are(spark, tmp_path):
+    write_partitions(spark.range(9).selectExpr("id", "'one' AS part").repartition(3), f"{tmp_path}/t", ["part"], together=True)
+    assert len(list(tmp_path.glob("t/part=one/*.parquet"))) == 3
