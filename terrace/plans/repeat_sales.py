@@ -37,71 +37,39 @@ def addressed_sales(current_raw: DataFrame) -> DataFrame:
     )
 
 
-# A group of identical copies larger than this emits its copy-to-copy pairs from several tasks.
+# Identical copies are expanded in steps of at most this many, so that no row holds them all.
 COPY_CHUNK = 100_000
 
 _ROW = ADDRESS + ["sale_date", "transaction_id", "price", "county"]
 
 
-def _same_day_order():
-    # Within an address and day, id orders the sales; price and county only settle ties.
-    return Window.partitionBy(*ADDRESS, "sale_date").orderBy("transaction_id", "price", F.col("county").asc_nulls_first())
-
-
 def _linked_sales(sales: DataFrame) -> DataFrame:
-    """Every distinct sale row with its copy count and the previous distinct row of its address.
+    """Every distinct sale row with its copy count and the ``previous`` distinct row of its address.
 
     Sales are ordered by (sale date, id, price, county) within an address.
-    No window holds a whole address: the previous row is found within the
-    same address and day, and the first row of a day takes the last row of
-    the address's previous sale day from a window over one row per sale day,
-    so that window is bounded by the calendar, not by the sales.  Identical
-    copies are counted first, with a map-side partial aggregate.
+    Those of one address and day meet first and become one row, so the window
+    over an address is bounded by the calendar, not by the sales, and sales are
+    shuffled just twice.
     """
-    distinct = sales.groupBy(*_ROW).agg(F.count(F.lit(1)).alias("copies"))
-    day = _same_day_order()
-    ranked = distinct.withColumns(
-        {
-            "_rn": F.row_number().over(day),
-            "_day_rows": F.count(F.lit(1)).over(Window.partitionBy(*ADDRESS, "sale_date")),
-            "first_transaction_id": F.lag("transaction_id").over(day),
-            "first_price_gbp": F.lag("price").over(day),
-        }
-    )
-    later_in_day = ranked.filter(F.col("_rn") > 1).withColumn("first_date", F.col("sale_date"))
-    day_last = ranked.filter(F.col("_rn") == F.col("_day_rows"))
-    by_day = Window.partitionBy(*ADDRESS).orderBy("sale_date")
-    previous_day = day_last.select(
-        *[F.col(c).alias(f"_k_{c}") for c in ADDRESS + ["sale_date"]],
-        F.lag("transaction_id").over(by_day).alias("first_transaction_id"),
-        F.lag("sale_date").over(by_day).alias("first_date"),
-        F.lag("price").over(by_day).alias("first_price_gbp"),
-    )
-    first_in_day = ranked.filter(F.col("_rn") == 1).drop("first_transaction_id", "first_price_gbp")
-    on = [first_in_day[c].eqNullSafe(previous_day[f"_k_{c}"]) for c in ADDRESS + ["sale_date"]]
-    linked_first = first_in_day.join(previous_day, on, "left").drop(*[f"_k_{c}" for c in ADDRESS + ["sale_date"]])
-    cols = _ROW + ["copies", "first_transaction_id", "first_date", "first_price_gbp"]
-    return later_in_day.select(*cols).unionByName(linked_first.select(*cols))
-
-
-def _copy_pairs(linked: DataFrame) -> DataFrame:
-    """The pairs between consecutive identical copies: n copies give n - 1 pairs of a row with itself.
-
-    Large copy groups are cut into chunks of ``COPY_CHUNK`` and the chunks are
-    spread by hash before they are expanded, so no task emits a whole group.
-    """
-    extra = linked.filter(F.col("copies") > 1).withColumn("_extra", F.col("copies") - 1)
-    chunks = extra.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / F.lit(COPY_CHUNK)).cast("long")))
-    ).withColumn("_n", F.least(F.lit(COPY_CHUNK), F.col("_extra") - F.col("_chunk") * F.lit(COPY_CHUNK)))
-    spread = chunks.repartition("transaction_id", "sale_date", "_chunk")
-    rows = spread.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("long"))))
-    return rows.select(
-        *_ROW,
-        F.col("transaction_id").alias("first_transaction_id"),
-        F.col("sale_date").alias("first_date"),
-        F.col("price").alias("first_price_gbp"),
-    )
+    distinct = sales.repartition(*ADDRESS, "sale_date").groupBy(*_ROW).agg(F.count(F.lit(1)).alias("copies"))
+    sold = F.sort_array(F.collect_list(F.struct("transaction_id", "price", "county", "sale_date", "copies")))
+    days = distinct.groupBy(*ADDRESS, "sale_date").agg(sold.alias("sale"))
+    day_before = F.lag(F.element_at("sale", -1)).over(Window.partitionBy(*ADDRESS).orderBy("sale_date"))
+    earlier_in_day = F.slice("sale", F.lit(1), F.size("sale") - 1)
+    days = days.withColumn("previous", F.concat(F.array(day_before), earlier_in_day))
+    links = days.select(*ADDRESS, F.explode(F.arrays_zip("sale", "previous")).alias("link"))
+    return links.select(*ADDRESS, "link.sale.*", "link.previous")
+
+
+def _with_copies(linked: DataFrame) -> DataFrame:
+    """Each copy of a sale with the one before it: n copies give n - 1 pairs of a row with itself."""
+    last_chunk = F.floor((F.col("copies") - 1) / F.lit(COPY_CHUNK))
+    chunks = linked.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    in_chunk = F.least(F.lit(COPY_CHUNK), F.col("copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
+    each = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+    first = (F.col("_chunk") == 0) & (F.col("_copy") == 1)
+    before = {"first_transaction_id": "transaction_id", "first_date": "sale_date", "first_price_gbp": "price"}
+    return each.select(*_ROW, *[F.when(first, F.col(f"previous.{c}")).otherwise(F.col(c)).alias(name) for name, c in before.items()])
 
 
 def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False, with_postcode_key: bool = False) -> DataFrame:
@@ -110,9 +78,7 @@ def repeat_sales_pairs(current_raw: DataFrame, with_county: bool = False, with_p
     ``with_county`` keeps the second sale's county and ``with_postcode_key``
     the address's normalised postcode, for grouping the pairs by area.
     """
-    linked = _linked_sales(addressed_sales(current_raw))
-    first_copies = linked.select(*_ROW, "first_transaction_id", "first_date", "first_price_gbp")
-    paired = first_copies.unionByName(_copy_pairs(linked)).select(
+    paired = _with_copies(_linked_sales(addressed_sales(current_raw))).select(
         "first_transaction_id",
         F.col("transaction_id").alias("second_transaction_id"),
         "first_date",
