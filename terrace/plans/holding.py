@@ -12,7 +12,7 @@ YEAR_DAYS = 365
 
 
 def holdings(current_raw: DataFrame) -> DataFrame:
-    """``county``, ``days`` and ``resold`` of every holding of at least a day.
+    """``county``, ``days``, ``resold`` and number ``n`` of the holdings of at least a day.
 
     Of the sales of one address on one day only the last starts such a
     holding, so the windows hold one row per address and day.
@@ -21,9 +21,14 @@ def holdings(current_raw: DataFrame) -> DataFrame:
     last = F.max(F.struct("transaction_id", "price", "county"))["county"]
     days = sales.groupBy(*ADDRESS, "sale_date").agg(last.alias("county"))
     following = F.lead("sale_date").over(Window.partitionBy(*ADDRESS).orderBy("sale_date"))
-    observed = sales.agg(F.max("sale_date")).scalar()
-    held = days.select(blank_to_null("county").alias("county"), F.datediff(F.coalesce(following, observed), "sale_date").alias("days"), following.isNotNull().alias("resold"))
-    return held.where("days > 0")
+    held = days.select(
+        blank_to_null("county").alias("county"), F.datediff(following, "sale_date").alias("days"),
+        F.when(following.isNull(), F.col("sale_date")).alias("since"))
+    # One row per county and length or first day. The latest sale of all is among the homes still held.
+    counted = held.groupBy("county", "days", "since").agg(F.count("*").alias("n"))
+    observed = F.max("since").over(Window.partitionBy())
+    counted = counted.select("county", F.coalesce("days", F.datediff(observed, "since")).alias("days"), F.col("since").isNull().alias("resold"), "n")
+    return counted.where("days > 0")
 
 
 def home_holding_times(current_raw: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def home_holding_times(current_raw: DataFrame) -> DataFrame:
     sold after exactly so many days.  Windows run over one row per county and
     length in days.
     """
-    by_days = holdings(current_raw).groupBy("county", "days").agg(F.count("*").alias("n"), F.count_if("resold").alias("ended"))
+    by_days = holdings(current_raw).groupBy("county", "days").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("resold"), F.col("n")).otherwise(0)).alias("ended"))
     county = Window.partitionBy("county")
     curve = by_days.withColumn("held", F.sum("n").over(county.orderBy(F.col("days").desc())))
     curve = curve.withColumns({"unsold": F.product(1 - F.col("ended") / F.col("held")).over(county.orderBy("days")), "longest": F.max("days").over(county)})

@@ -11,6 +11,7 @@ from terrace.jobs import analysis, marts
 from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
 from terrace.operators.changes import current_sales_snapshot
+from terrace.plans.holding import home_holding_times
 from terrace.plans.repeat_sales import repeat_sales_pairs
 from terrace.plans.valuation import comparable_medians
 from terrace.sources.merge import write_partitions
@@ -149,6 +150,11 @@ def test_repeat_sales_are_shuffled_twice(spark, tiny_dir, large_tables):
     assert _plan(repeat_sales_pairs(read_table(spark, tiny_dir, "price_paid"))).count("Exchange hashpartitioning") == 2
 
 
+def test_holding_times_read_the_sales_once(spark, tiny_dir):
+    plan = _plan(home_holding_times(read_table(spark, tiny_dir, "price_paid")))
+    assert plan.count("FileScan") == 1 and "Subquery" not in plan
+
+
 def test_rows_of_one_partition_are_written_where_they_are(spark, tmp_path):
     write_partitions(spark.range(9).selectExpr("id", "'one' AS part").repartition(3), f"{tmp_path}/t", ["part"], together=True)
     assert len(list(tmp_path.glob("t/part=one/*.parquet"))) == 3
