@@ -11,6 +11,7 @@ from terrace.jobs import analysis, marts
 from terrace.jobs.marts_sql import ENRICHED_SALES_SQL, STREET_YEARLY_PRICES_SQL
 from terrace.operators.cleaning import ENRICHED_COLUMNS
 from terrace.operators.changes import current_sales_snapshot
+from terrace.operators.geography import enrich_geography
 from terrace.plans.holding import home_holding_times
 from terrace.plans.repeat_sales import repeat_sales_pairs
 from terrace.plans.valuation import comparable_medians
@@ -146,6 +147,11 @@ def test_whole_records_are_shuffled_once_for_the_snapshot(spark, tiny_dir, large
     assert _plan(current_sales_snapshot(read_table(spark, tiny_dir, "price_paid"))).count("Exchange hashpartitioning") == 2
 
 
+def test_directory_lookup_sorts_no_sales(spark, tiny_dir, large_tables):
+    located = enrich_geography(marts.enriched(spark, tiny_dir), read_table(spark, tiny_dir, "postcode_directory"))
+    assert "SortMergeJoin" not in _plan(located)
+
+
 def test_repeat_sales_are_shuffled_twice(spark, tiny_dir, large_tables):
     assert _plan(repeat_sales_pairs(read_table(spark, tiny_dir, "price_paid"))).count("Exchange hashpartitioning") == 2
 
