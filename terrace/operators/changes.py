@@ -5,8 +5,8 @@ Change files add a ``seq``; a larger seq is a later change, and rows that
 share a seq are identical copies (replayed deliveries).
 
 Changes are reduced to one per id by aggregations with a map-side phase
-(``max_by``, ``max``) before any shuffle.  Whole published records, most of
-which have an id of their own, are shuffled by id just once.
+(``max_by``, ``max``) before any shuffle.  Most published records have an id of
+their own and no change; those are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.id_split import id_hash, split_by_ids
 from terrace.schema import RAW_COLUMNS, RECORD_STATUS_CODES
 
 ID = "transaction_id"
@@ -31,12 +32,17 @@ def current_sales_snapshot(raw: DataFrame) -> DataFrame:
     distinct C rows if it has any; else its distinct A rows.
     """
     status = _status()
-    # Few ids have change records: only those are grouped, from a scan that skips the rest.
-    changed = raw.filter(status.isin("C", "D")).groupBy(ID).agg(F.max(status == F.lit("D")).alias("_deleted"))
-    # Whole records travel once: copies are dropped, and changes looked up without sorting, where a sale's records meet.
-    records = raw.filter(status.isin("A", "C")).repartition(ID).dropDuplicates()
+    published = raw.filter(status.isin(RECORD_STATUS_CODES))
+    # Most sales have one record, which is their current version. Only hashes of ids are shuffled to tell them apart.
+    weight = F.sum(F.when(status == F.lit("A"), 1).otherwise(2))
+    several = published.groupBy(id_hash(ID).alias("_hash")).agg(weight.alias("_n")).filter(F.col("_n") > 1)
+    single, others = split_by_ids(published, ID, several.select("_hash"))
+    changed = others.filter(status.isin("C", "D")).groupBy(ID).agg(F.max(status == F.lit("D")).alias("_deleted"))
+    # Copies are dropped, and changes looked up without sorting, where a sale's records meet.
+    records = others.filter(status.isin("A", "C")).repartition(ID).dropDuplicates()
     rows = records.join(changed.hint("shuffle_hash"), ID, "left")
-    return rows.filter(F.col("_deleted").isNull() | (~F.col("_deleted") & (status == F.lit("C")))).select(*RAW_COLUMNS)
+    rows = rows.filter(F.col("_deleted").isNull() | (~F.col("_deleted") & (status == F.lit("C"))))
+    return single.select(*RAW_COLUMNS).unionByName(rows.select(*RAW_COLUMNS))
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
@@ -54,11 +60,23 @@ def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     latest = latest_changes(updates)
     status = _status()
-    kept = current.join(latest.select(ID), ID, "left_anti")
+    kept = without_ids(current, latest)
     added = latest.filter(status != F.lit("D")).select(*RAW_COLUMNS)
     return kept.unionByName(added)
 
 
+def without_ids(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` whose id has none of the ``changes``; only those that may have one are shuffled."""
+    unchanged, others = split_by_ids(rows, ID, changes.select(id_hash(ID).alias("_hash")))
+    return unchanged.unionByName(others.join(changes.select(ID), ID, "left_anti").select(*rows.columns))
+
+
+def with_ids(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` whose id has one of the ``changes``."""
+    others = split_by_ids(rows, ID, changes.select(id_hash(ID).alias("_hash")))[1]
+    return others.join(changes.select(ID), ID, "left_semi").select(*rows.columns)
+
+
 def dedupe_by_seq(updates: DataFrame) -> DataFrame:
     """One row per seq: rows that share a seq are copies, so any one may be kept."""
     return updates.dropDuplicates(["seq"])
