@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.operators.changes import with_ids
+from terrace.operators.id_split import id_hash, split_by_ids
 from terrace.schema import RAW_COLUMNS
 from terrace.sources.merge import path_exists
 from terrace.sources.warehouse import stored_path
@@ -67,7 +69,7 @@ def add_changes(changes: DataFrame, name: str) -> bool:
         return False
     new = _as_versions(new, F.col("seq"), F.col("published"))
     # Only what concerns the changed sales is read back, in a few columns.
-    steps = known.join(new.select(ID).distinct(), ID, "left_semi").select(ID, "valid_from_seq", "valid_from", F.lit(False).alias("new"))
+    steps = with_ids(known.select(ID, "valid_from_seq", "valid_from"), new).withColumn("new", F.lit(False))
     steps = steps.unionByName(new.select(ID, "valid_from_seq", "valid_from", F.lit(True).alias("new"))).distinct()
     order = Window.partitionBy(ID).orderBy("valid_from_seq")
     ends = steps.withColumns({"valid_to_seq": F.lead("valid_from_seq").over(order), "valid_to": F.lead("valid_from").over(order), "by_new": F.lead("new").over(order)})
@@ -83,5 +85,8 @@ def read_history(spark: SparkSession, name: str) -> DataFrame:
     # A version without a known beginning is looked up under a seq that no change has.
     start = F.coalesce("valid_from_seq", F.lit(-(1 << 63)))
     ends = _read(spark, name, "ends", parts).groupBy(ID, start.alias("start")).agg(F.min(F.struct("valid_to_seq", "valid_to")).alias("end"))
-    found = versions.withColumn("start", start).join(ends, [ID, "start"], "left")
+    # Most versions belong to sales that never changed. They have no end, and need not be looked up.
+    unchanged, others = split_by_ids(versions.withColumn("start", start), ID, ends.select(id_hash(ID).alias("_hash")))
+    found = others.join(ends, [ID, "start"], "left")
+    found = found.unionByName(unchanged.withColumn("end", F.lit(None).cast(ends.schema["end"].dataType)))
     return found.select(*RAW_COLUMNS, "valid_from_seq", "valid_from", "end.valid_to_seq", "end.valid_to", F.col("end").isNull().alias("is_current"))
