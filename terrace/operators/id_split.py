@@ -46,3 +46,9 @@ def split_by_ids(rows: DataFrame, column: str, hashes: DataFrame) -> tuple[DataF
     found = placed.join(F.broadcast(_bitmap(hashes)), "_page", "left")
     on = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
     return found.where(~on).select(*rows.columns), found.where(on).select(*rows.columns)
+
+
+def shared_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The few ``rows`` that may share their id with another one: all that do, and some others."""
+    hashes = rows.groupBy(id_hash(column).alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return split_by_ids(rows, column, hashes.select("_hash"))[1]

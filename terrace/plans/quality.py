@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.columns import band_bounds_hold, postcode_district
+from terrace.operators.id_split import shared_ids
 from terrace.schema import (
     ACCEPTED_RAW_CODES,
     BUILD_STATUS_LABELS,
@@ -317,7 +318,7 @@ def _row_report(name: str, df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def _key_report(name: str, df: DataFrame, keys: list[str], severity: str = "error") -> DataFrame:
     """Number of key values carried by more than one row (NULL single keys are ignored)."""
-    src = df.filter(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
+    src = shared_ids(df.filter(F.col(keys[0]).isNotNull()).select(*keys), keys[0]) if len(keys) == 1 else df
     repeats = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     label = "unique:" + ",".join(keys) if len(keys) == 1 else "unique_combination:" + ",".join(keys)
     return repeats.agg(F.count(F.lit(1)).alias("failures")).select(

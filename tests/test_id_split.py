@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from terrace.operators import changes as CH
-from terrace.operators.id_split import id_hash, split_by_ids
+from terrace.operators.id_split import id_hash, shared_ids, split_by_ids
+from terrace.plans import activity as ACT
 from terrace.schema import RAW_COLUMNS
-from terrace.sources import merge
+from terrace.sources import merge, warehouse
 
 from helpers import normalise
 
@@ -42,3 +43,32 @@ def test_a_merge_stages_only_what_changes(spark, monkeypatch):
     assert max(staged) <= 100
     stored = spark.read.parquet(merge.stored_path(spark, "staged_sales"))
     assert stored.count() == 5_000 and stored.where("_seq is not null and price = 7").count() == 100
+
+
+def test_rows_that_share_their_id_are_found_among_few(spark):
+    sales = _sales(spark, 20_000).unionByName(_sales(spark, 50))
+    found = shared_ids(sales, "transaction_id")
+    assert found.where("price < 50").count() == 100
+    assert found.count() < 200
+
+
+def test_facts_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "rebalance_for_write", None)
+    rows = spark.range(100).selectExpr("id", "id % 3 AS sale_year")
+    stored = warehouse.publish_table(rows, "facts_in_place", ["sale_year"], str(tmp_path), in_place=True)
+    assert normalise(stored.collect()) == normalise(rows.collect())
+
+
+def test_a_publication_month_leaves_the_stored_sales_as_they_are(spark):
+    # Made-up sales: "1" moves to March, "2" goes, and an older change of "1" comes late.
+    sales = ACT.activity_input(_sales(spark, 4))
+    month = F.when(F.col("seq") == 9, "2020-03-01 00:00").otherwise("2020-02-01 00:00")
+    record = _sales(spark, 3).where("price > 0")
+    first = ACT.activity_changes(record.withColumn("seq", F.lit(9).cast("long")).withColumns(
+        {"transfer_date": month, "record_status": F.when(F.col("price") == 2, "D").otherwise("C")}))
+    new = ACT.new_versions(first.where("false"), first)
+    assert {tuple(r) for r in ACT.touched_months(sales, new).collect()} == {(2020, 1), (2020, 3)}
+    late = ACT.activity_changes(record.withColumn("seq", F.lit(5).cast("long")))
+    assert ACT.new_versions(first, late).isEmpty()
+    after = ACT.sales_of_months(sales, first, ACT.touched_months(sales, new))
+    assert {(r.transaction_id, r.sale_month) for r in after.collect()} == {("0", 1), ("1", 3), ("3", 1)}
